@@ -69,26 +69,77 @@ def grid_evaluate(
     """Confusion counts (and optional Brier score) of many candidate predictors in one pass.
 
     ``candidates`` holds ``(fields, pred, prob)``: literal fields that name the
-    candidate, its 0/1 prediction and optionally its probability. Returns one
-    row per key and candidate with the fields, ``n, tp, fp, tn, fn`` and
+    candidate, its 0/1 prediction and optionally its probability. Each row is
+    expanded into its candidates inside the scan and immediately folded by the
+    partial aggregation, so the expansion is never shuffled or stored. Returns
+    one row per key and candidate with the fields, ``n, tp, fp, tn, fn`` and
     ``brier_score`` (null without a probability).
     """
-    label = F.col("label")
-    structs = []
-    for fields, pred, prob in candidates:
-        err = (prob - label) if prob is not None else None
-        structs.append(
+    keys = list(keys)
+    names = list(candidates[0][0].keys())
+    per_row = F.array(
+        *[
             F.struct(
                 *[F.lit(v).alias(k) for k, v in fields.items()],
-                F.count_if((label == 1) & (pred == 1)).alias("tp"),
-                F.count_if((label == 0) & (pred == 1)).alias("fp"),
-                F.count_if((label == 0) & (pred == 0)).alias("tn"),
-                F.count_if((label == 1) & (pred == 0)).alias("fn"),
-                (F.avg(err * err) if err is not None else F.lit(None).cast("double")).alias("brier_score"),
+                pred.cast("int").alias("_pred"),
+                (prob if prob is not None else F.lit(None).cast("double")).alias("_prob"),
             )
-        )
-    wide = df.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*structs).alias("_grid"))
-    return wide.select(*keys, "n", F.inline("_grid"))
+            for fields, pred, prob in candidates
+        ]
+    )
+    expanded = df.select(*keys, "label", F.inline(per_row))
+    label, pred = F.col("label"), F.col("_pred")
+    err = F.col("_prob") - label
+    return expanded.groupBy(*keys, *names).agg(
+        F.count("*").alias("n"),
+        F.count_if((label == 1) & (pred == 1)).alias("tp"),
+        F.count_if((label == 0) & (pred == 1)).alias("fp"),
+        F.count_if((label == 0) & (pred == 0)).alias("tn"),
+        F.count_if((label == 1) & (pred == 0)).alias("fn"),
+        F.avg(err * err).alias("brier_score"),
+    )
+
+
+def threshold_grid_counts(df: DataFrame, keys: Sequence[str], grid: Sequence[float]) -> DataFrame:
+    """Confusion counts at every threshold of an ascending grid, predicting 1 when p >= t.
+
+    Each distinct score falls in one grid interval (``i`` = thresholds <= p);
+    interval counts are summed from the top, so the work is one aggregation of
+    the scores plus a pass over at most ``len(grid) + 1`` rows per key.
+    """
+    keys = list(keys)
+    g = F.array(*[F.lit(float(t)) for t in grid])
+    p = F.col("p")
+    per_slot = (
+        df.withColumn("_slot", F.size(F.filter(g, lambda t: t <= p)))
+        .groupBy(*keys, "_slot")
+        .agg(F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg"))
+    )
+    totals = per_slot.groupBy(*keys).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
+    grid_rows = F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(t)).alias("t")) for i, t in enumerate(grid)]))
+    cand = totals.select(*keys, "n_pos", "n_neg", grid_rows)
+    # Rows with p >= t_i are those in slots above i.
+    above = cand.join(per_slot, keys).where(F.col("_slot") > F.col("i")).groupBy(*keys, "i").agg(
+        F.sum("_pos").alias("tp"), F.sum("_neg").alias("fp")
+    )
+    out = cand.join(above, keys + ["i"], "left").select(
+        *keys,
+        "i",
+        "t",
+        F.coalesce("tp", F.lit(0)).alias("tp"),
+        F.coalesce("fp", F.lit(0)).alias("fp"),
+        "n_pos",
+        "n_neg",
+    )
+    return out.select(
+        *keys,
+        "i",
+        "t",
+        "tp",
+        "fp",
+        (F.col("n_neg") - F.col("fp")).alias("tn"),
+        (F.col("n_pos") - F.col("tp")).alias("fn"),
+    )
 
 
 def weight_grid(steps: int = 10) -> list[tuple[int, int, int]]:
@@ -102,23 +153,24 @@ def threshold_grid(n: int = 91, low: float = 0.05, high: float = 0.95) -> list[f
     return [i * step + low for i in range(n)]
 
 
-def _test_report(rows: DataFrame, keys: Sequence[str], threshold: Column | float) -> DataFrame:
-    """Test metrics of probability rows at a (per-key) threshold, prefixed ``test_``."""
+def _test_report(rows: DataFrame, keys: Sequence[str], thresholds: DataFrame | None = None) -> DataFrame:
+    """Test metrics of probability rows, prefixed ``test_``.
+
+    The threshold is 0.5, or per key from ``thresholds`` (``keys, t``).
+    """
     keys = list(keys)
-    thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    counts = rows.groupBy(*keys).agg(
-        F.count_if((F.col("label") == 1) & (F.col("p") >= thr)).alias("tp"),
-        F.count_if((F.col("label") == 0) & (F.col("p") >= thr)).alias("fp"),
-        F.count_if((F.col("label") == 0) & (F.col("p") < thr)).alias("tn"),
-        F.count_if((F.col("label") == 1) & (F.col("p") < thr)).alias("fn"),
-    )
+    counts = ev.score_counts(rows, keys).cache()
+    if thresholds is None:
+        at = ev.counts_at_threshold(counts, keys, 0.5)
+    else:
+        at = ev.counts_at_threshold(counts.join(thresholds, keys), keys, F.col("t"))
     m = threshold_metric_columns(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn"))
-    metrics = counts.select(*keys, *[m[x].alias(f"test_{x}") for x in THRESHOLD_METRICS])
-    plain = rows.select(*keys, "label", "p")
-    return (
-        metrics.join(ev.brier_score(plain, keys).select(*keys, F.col("brier_score").alias("test_brier_score")), keys)
-        .join(ev.roc_auc(plain, keys).withColumnRenamed("roc_auc", "test_roc_auc"), keys)
-        .join(ev.average_precision(plain, keys).withColumnRenamed("pr_auc", "test_pr_auc"), keys)
+    metrics = at.select(
+        *keys, *[m[x].alias(f"test_{x}") for x in THRESHOLD_METRICS], F.col("brier_score").alias("test_brier_score")
+    )
+    areas = ev.areas_from_ranked(ev.rank_score_counts(counts, keys), keys)
+    return metrics.join(
+        areas.select(*keys, F.col("roc_auc").alias("test_roc_auc"), F.col("pr_auc").alias("test_pr_auc")), keys
     )
 
 
@@ -146,7 +198,7 @@ def ensemble_weight_search(scores: DataFrame, steps: int = 10, members: Sequence
     test = test.select(
         "run_id", "label", ((F.col("wr") * r + F.col("we") * e + F.col("wg") * g) / F.lit(float(steps))).alias("p")
     )
-    report = _test_report(test, ["run_id"], 0.5)
+    report = _test_report(test, ["run_id"])
     return best.join(report, "run_id").select(
         "run_id",
         F.lit("WeightedEnsemble").alias("model"),
@@ -172,16 +224,14 @@ def threshold_search(
     """
     keys = list(keys)
     grid = list(grid) if grid is not None else threshold_grid()
-    p = F.col("p")
-    cands = [({"i": i, "t": t}, (p >= F.lit(t)).cast("int"), None) for i, t in enumerate(grid)]
-    val = grid_evaluate(rows.where(F.col("split") == "val"), keys, cands)
+    val = threshold_grid_counts(rows.where(F.col("split") == "val"), keys, grid)
     m = threshold_metric_columns(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn"))
     val = val.select(*keys, "i", "t", m["macro_f1"].alias("macro_f1"))
     best = val.groupBy(*keys).agg(
         F.min_by(F.struct("t", "macro_f1"), F.struct((-F.round("macro_f1", 9)).alias("a"), "i")).alias("b")
     ).select(*keys, F.col("b.t").alias("best_threshold"), F.col("b.macro_f1").alias("validation_macro_f1"))
-    test = rows.where(F.col("split") == "test").join(best.select(*keys, "best_threshold"), keys)
-    report = _test_report(test, keys, F.col("best_threshold"))
+    test = rows.where(F.col("split") == "test")
+    report = _test_report(test, keys, best.select(*keys, F.col("best_threshold").alias("t")))
     return best.join(report, keys).select(
         *keys,
         "best_threshold",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakguard.functions.columns import ratio
@@ -108,8 +108,13 @@ def ranked_counts(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str =
     ``idx`` (1 for the highest score), ``n_pos, n_neg`` (class totals) and ``m``
     (distinct scores of the key).
     """
+    return rank_score_counts(score_counts(df, keys, score), keys, score)
+
+
+def rank_score_counts(counts: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p") -> DataFrame:
+    """:func:`ranked_counts` from an existing :func:`score_counts` table."""
     keys = list(keys)
-    counts = score_counts(df, keys, score).withColumn("_desc", -F.col(score)).withColumn("_one", F.lit(1))
+    counts = counts.withColumn("_desc", -F.col(score)).withColumn("_one", F.lit(1))
     cum = running_totals(counts, keys, "_desc", ["pos", "neg", "_one"], index="idx", totals=True)
     return cum.select(
         *keys,
@@ -125,33 +130,46 @@ def ranked_counts(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str =
     )
 
 
-def roc_auc(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p") -> DataFrame:
-    """Probability that a positive outranks a negative, ties counting one half; null for one class."""
-    r = ranked_counts(df, keys, score)
-    area = r.groupBy(*keys).agg(
+def areas_from_ranked(ranked: DataFrame, keys: Sequence[str] = SCORE_KEYS) -> DataFrame:
+    """``keys, roc_auc, pr_auc`` from a ranked count table; both null unless both classes occur."""
+    keys = list(keys)
+    agg = ranked.groupBy(*keys).agg(
         F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_twice"),
+        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap"),
         F.first("n_pos").alias("n_pos"),
         F.first("n_neg").alias("n_neg"),
     )
-    return area.select(
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    return agg.select(
         *keys,
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_twice") / (2.0 * F.col("n_pos") * F.col("n_neg")))
-        .cast("double")
-        .alias("roc_auc"),
+        F.when(both, F.col("_twice") / (2.0 * F.col("n_pos") * F.col("n_neg"))).cast("double").alias("roc_auc"),
+        F.when(both, F.col("_ap") / F.col("n_pos")).cast("double").alias("pr_auc"),
     )
 
 
+def roc_auc(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p") -> DataFrame:
+    """Probability that a positive outranks a negative, ties counting one half; null for one class."""
+    return areas_from_ranked(ranked_counts(df, keys, score), keys).drop("pr_auc")
+
+
 def average_precision(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p") -> DataFrame:
     """Step-wise area under the precision-recall curve (``pr_auc``); null for one class."""
-    r = ranked_counts(df, keys, score)
-    area = r.groupBy(*keys).agg(
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
-        F.first("n_pos").alias("n_pos"),
-        F.first("n_neg").alias("n_neg"),
-    )
-    return area.select(
-        *keys,
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_s") / F.col("n_pos")).cast("double").alias("pr_auc"),
+    return areas_from_ranked(ranked_counts(df, keys, score), keys).drop("roc_auc")
+
+
+def counts_at_threshold(counts: DataFrame, keys: Sequence[str], threshold, score: str = "p") -> DataFrame:
+    """Confusion counts and Brier score from a :func:`score_counts` table (predict 1 when score >= t)."""
+    keys = list(keys)
+    thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
+    s, pos, neg = F.col(score), F.col("pos"), F.col("neg")
+    hit = s >= thr
+    return counts.groupBy(*keys).agg(
+        F.sum(pos + neg).alias("n"),
+        F.sum(F.when(hit, pos).otherwise(0)).alias("tp"),
+        F.sum(F.when(hit, neg).otherwise(0)).alias("fp"),
+        F.sum(F.when(hit, 0).otherwise(neg)).alias("tn"),
+        F.sum(F.when(hit, 0).otherwise(pos)).alias("fn"),
+        (F.sum(pos * (1 - s) * (1 - s) + neg * s * s) / F.sum(pos + neg)).alias("brier_score"),
     )
 
 
@@ -284,16 +302,21 @@ def classification_report(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, thres
 
 
 def model_performance(
-    df: DataFrame, keys: Sequence[str] = SCORE_KEYS, threshold: float = 0.5, strict: bool = False
+    df: DataFrame, keys: Sequence[str] = SCORE_KEYS, threshold: float = 0.5, score: str = "p"
 ) -> DataFrame:
-    """Nine headline metrics per key: threshold metrics, Brier score, ROC-AUC and PR-AUC."""
+    """Nine headline metrics per key: threshold metrics, Brier score, ROC-AUC and PR-AUC.
+
+    All nine come from one per-(key, distinct score) count table, so the raw
+    rows are read and shuffled once.
+    """
     keys = list(keys)
-    return (
-        threshold_metrics(df, keys, threshold, strict)
-        .join(brier_score(df, keys).drop("n"), keys)
-        .join(roc_auc(df, keys), keys)
-        .join(average_precision(df, keys), keys)
+    counts = score_counts(df, keys, score).cache()
+    at = counts_at_threshold(counts, keys, threshold, score)
+    m = threshold_metric_columns(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn"))
+    head = at.select(
+        *keys, F.lit(float(threshold)).alias("threshold"), *[m[x].alias(x) for x in THRESHOLD_METRICS], "brier_score"
     )
+    return head.join(areas_from_ranked(rank_score_counts(counts, keys, score), keys), keys)
 
 
 def metrics_unpivot(perf: DataFrame, keys: Sequence[str] = ("run_id", "model")) -> DataFrame:

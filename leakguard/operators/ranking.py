@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES_PER_KEY = 64
+DIRECT_WINDOW_ROWS = 2_000_000
 SKETCH_ACCURACY = 10_000
 
 
@@ -31,7 +32,39 @@ def running_totals(
     Ties in ``order`` share one total. With ``index`` set, also add a 1-based
     position in ascending ``order`` (ties broken arbitrarily, so pass distinct
     values when the position matters). With ``totals``, add ``total_<c>`` per key.
+
+    Keys with at most ``DIRECT_WINDOW_ROWS`` rows are summed by one window per
+    key; larger keys (found by a size check) take the two-level range path.
     """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_key_rows"))
+    large = sizes.where(F.col("_key_rows") > DIRECT_WINDOW_ROWS).select(*keys)
+    if large.isEmpty():
+        return _direct_totals(df, keys, order, sums, index, totals)
+    # At most (all rows / DIRECT_WINDOW_ROWS) keys are large, so this list is small.
+    large = F.broadcast(large)
+    small_rows = df.join(large, keys, "left_anti")
+    large_rows = df.join(large, keys, "left_semi")
+    return _direct_totals(small_rows, keys, order, sums, index, totals).unionByName(
+        _ranged_totals(large_rows, keys, order, sums, index, totals)
+    )
+
+
+def _direct_totals(df, keys, order, sums, index, totals):
+    spec = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    upto = spec.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df
+    for c in sums:
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(upto))
+    if index:
+        out = out.withColumn(index, F.row_number().over(spec.orderBy(order)).cast("long"))
+    if totals:
+        for c in sums:
+            out = out.withColumn(f"total_{c}", F.sum(c).over(spec))
+    return out
+
+
+def _ranged_totals(df, keys, order, sums, index, totals):
     keys = list(keys)
     fractions = [i / RANGES_PER_KEY for i in range(1, RANGES_PER_KEY)]
     edges = df.groupBy(*keys).agg(
@@ -59,7 +92,7 @@ def running_totals(
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.sum(c).over(upto))
     if index:
-        out = out.withColumn(index, F.col("_off_rows") + F.row_number().over(within))
+        out = out.withColumn(index, (F.col("_off_rows") + F.row_number().over(within)).cast("long"))
     return out.drop("_range", "_off_rows", *[f"_off_{c}" for c in sums])
 
 
