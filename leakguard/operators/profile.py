@@ -143,9 +143,9 @@ def feature_long(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def non_finite_report(latest: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per current scan: cleaned feature array, cells cleaned (NaN or infinite) and cells missing after."""
-    raw = F.array(*[F.col(c).cast("double") for c in features])
+def non_finite_report(latest: DataFrame) -> DataFrame:
+    """Per current scan (``scan_id, raw``): cleaned array, cells cleaned (NaN or infinite), cells missing after."""
+    raw = F.col("raw")
     cleaned = F.transform(raw, lambda x: F.when(~is_non_finite(x) | x.isNull(), x))
     return latest.select(
         F.col("scan_id").alias("row_id"),

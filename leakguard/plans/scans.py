@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leakguard.operators import profile
 from leakguard.session import scratch_path
@@ -73,8 +74,10 @@ def non_finite_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current export of each scan with non-finite values nulled and counts of what was cleaned."""
     neg, pos = read_exports(spark, data_dir)
     feats = src.check_export_schema(neg)
-    latest = src.latest_exports(src.split_quarantine(src.label_union(neg, pos))[0])
-    return profile.non_finite_report(latest, feats)
+    good = src.split_quarantine(src.label_union(neg, pos))[0]
+    raw = good.select("scan_id", "exported_at", F.array(*[F.col(c).cast("double") for c in feats]).alias("raw"))
+    latest = raw.groupBy("scan_id").agg(F.max_by("raw", "exported_at").alias("raw"))
+    return profile.non_finite_report(latest)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def clean_site(site: Column) -> Column:
 
 def feature_array(features: Sequence[str]) -> Column:
     """The feature columns packed into one array of doubles, non-finite values as null."""
-    return F.array(*[finite_or_null(F.col(c)) for c in features])
+    return F.transform(F.array(*[F.col(c).cast("double") for c in features]), finite_or_null)
 
 
 def to_samples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -139,7 +139,14 @@ def ingest_exports(
     if check_export_schema(positive, expected_features) != feats:
         raise ValueError("the two exports have different feature columns")
     good, bad = split_quarantine(label_union(negative, positive))
-    return to_samples(latest_exports(good), feats), bad, feats
+    return latest_samples(to_samples(good, feats)), bad, feats
+
+
+def latest_samples(samples: DataFrame) -> DataFrame:
+    """One sample row per ``row_id``: its latest export (packed rows, so the aggregate stays narrow)."""
+    others = [c for c in samples.columns if c != "row_id"]
+    best = samples.groupBy("row_id").agg(F.max_by(F.struct(*others), "exported_at").alias("_row"))
+    return best.select("row_id", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -149,9 +156,7 @@ def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
     again, or its pieces in any order, gives the same table.
     """
     both = target.select(*SAMPLE_COLUMNS).unionByName(batch.select(*SAMPLE_COLUMNS))
-    others = [c for c in SAMPLE_COLUMNS if c != "row_id"]
-    best = both.groupBy("row_id").agg(F.max_by(F.struct(*others), "exported_at").alias("_row"))
-    return best.select("row_id", *[F.col(f"_row.{c}").alias(c) for c in others])
+    return latest_samples(both).select(*SAMPLE_COLUMNS)
 
 
 def read_export_csv(spark, path: str, label: int, features: Sequence[str]) -> DataFrame:
