@@ -101,7 +101,7 @@ class FourierMap:
     b: np.ndarray
 
     @classmethod
-    def draw(cls, dim: int, gamma: float, n_components: int = 512, seed: int = 42) -> FourierMap:
+    def draw(cls, dim: int, gamma: float, n_components: int = 1024, seed: int = 42) -> FourierMap:
         rng = np.random.default_rng(seed)
         return cls(rng.normal(0.0, math.sqrt(2 * gamma), (dim, n_components)), rng.uniform(0, 2 * math.pi, n_components))
 
@@ -130,7 +130,12 @@ def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float = 0.01, seed: int
     fmap = FourierMap.draw(dim, gamma, seed=seed)
     lifted = train.withColumn("features", fmap.column(F.col("features")))
     svc = LinearSVC(
-        featuresCol=VEC, labelCol="label", weightCol="w", regParam=1.0 / (C * _weight_sum(train)), maxIter=max_iter
+        featuresCol=VEC,
+        labelCol="label",
+        weightCol="w",
+        regParam=1.0 / (C * _weight_sum(train)),
+        maxIter=max_iter,
+        standardization=False,
     )
     model = svc.fit(_vectors(lifted))
 
@@ -253,7 +258,7 @@ def _block_neighbours(k: int, metric: int):
         if len(train) == 0 or len(query) == 0:
             return pd.DataFrame({c: [] for c in cols})
         T = np.stack(train["features"].to_numpy())
-        Q = np.stack(query["features"].to_numpy())
+        Q = np.stack(query["q_features"].to_numpy())
         if metric == 1:
             D = np.abs(Q[:, None, :] - T[None, :, :]).sum(axis=2)
         else:
@@ -268,7 +273,7 @@ def _block_neighbours(k: int, metric: int):
             out.append(
                 pd.DataFrame(
                     {
-                        "q_row_id": query["row_id"].iloc[i],
+                        "q_row_id": query["q_row_id"].iloc[i],
                         "t_row_id": tid[order],
                         "t_label": train["label"].to_numpy()[order],
                         "dist": D[i, order],
@@ -298,7 +303,11 @@ def knn_classify(
     bq = max(1, math.ceil(n_query / KNN_BLOCK_ROWS))
     t = train.select("row_id", "label", "features", F.pmod(F.xxhash64("row_id"), F.lit(bt)).alias("tb"))
     t = t.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    q = query.select("row_id", "features", F.pmod(F.xxhash64("row_id"), F.lit(bq)).alias("qb"))
+    q = query.select(
+        F.col("row_id").alias("q_row_id"),
+        F.col("features").alias("q_features"),
+        F.pmod(F.xxhash64("row_id"), F.lit(bq)).alias("qb"),
+    )
     q = q.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1))))
     cand = (
         t.groupBy("qb", "tb")
