@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -56,6 +57,10 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
@@ -84,5 +89,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys, rel: fl
                 for u, v in zip(x, y):
                     u, v = _norm(u), _norm(v)
                     assert (u is None and v is None) or math.isclose(u, v, rel_tol=rel, abs_tol=abs_), (c, i, u, v)
+            elif isinstance(x, datetime.date) != isinstance(y, datetime.date):
+                assert False, (c, i, x, y)
+            elif isinstance(x, datetime.date) and (type(x) is datetime.date or type(y) is datetime.date):
+                xd = x.date() if isinstance(x, datetime.datetime) else x
+                yd = y.date() if isinstance(y, datetime.datetime) else y
+                assert xd == yd, (c, i, x, y)
             else:
                 assert x == y, (c, i, x, y)
