@@ -190,44 +190,90 @@ class PreparationFit:
 
 
 # ----- fitting ---------------------------------------------------------------------------------
+#
+# Every fitting step works on a table of training sets ``fit_id, row_id, label, features`` and
+# keys its statistics by ``(fit_id, pos)``, so the folds of a cross-validation are fitted by one
+# set of jobs rather than one set per fold.
 
 
-def fit_imputer(train: DataFrame, names: Sequence[str], fit_id: str = "train") -> PreparationFit:
-    """Per-feature exact medians of the training values (mean of the two middle values)."""
-    long = train_long(train)
-    med = exact_quantiles(long, ["pos"], "x", [0.5]).select("pos", "n", "quantile").collect()
-    n_values = [0] * len(names)
-    medians: list[float | None] = [None] * len(names)
+def _state_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def fit_imputers(train_sets: DataFrame, names: Sequence[str]) -> dict[str, PreparationFit]:
+    """Per fit and feature: exact training median (mean of the two middle values) and value count."""
+    long = train_sets.select("fit_id", "row_id", F.posexplode("features").alias("pos", "x")).where(
+        F.col("x").isNotNull()
+    )
+    med = exact_quantiles(long, ["fit_id", "pos"], "x", [0.5]).select("fit_id", "pos", "n", "quantile").collect()
+    fit_ids = [r[0] for r in train_sets.select("fit_id").distinct().collect()]
+    fits = {
+        f: PreparationFit(fit_id=f, names=list(names), n_values=[0] * len(names), medians=[None] * len(names))
+        for f in fit_ids
+    }
     for r in med:
-        n_values[r["pos"]] = int(r["n"])
-        medians[r["pos"]] = float(r["quantile"])
-    return PreparationFit(fit_id=fit_id, names=list(names), n_values=n_values, medians=medians)
+        fits[r["fit_id"]].n_values[r["pos"]] = int(r["n"])
+        fits[r["fit_id"]].medians[r["pos"]] = float(r["quantile"])
+    return fits
+
+
+def fit_imputer(train: DataFrame, names: Sequence[str], fit_id: str = "train") -> PreparationFit:
+    """:func:`fit_imputers` for one training set."""
+    return fit_imputers(train.withColumn("fit_id", F.lit(fit_id)), names)[fit_id]
+
+
+def _fit_positions(spark: SparkSession, fits: dict[str, PreparationFit], which: str) -> DataFrame:
+    """Small table ``fit_id, pos, median, center, scale`` of the positions a stage works on."""
+    rows = []
+    for f, fit in fits.items():
+        positions = {"impute": fit.impute_kept, "variance": fit.var_kept, "correlation": fit.corr_kept}[which]
+        for p in positions:
+            q = fit.quartiles.get(p)
+            rows.append((f, p, float(fit.medians[p]), None if q is None else float(q[1]), None if q is None else float(fit.scale(p))))
+    return _state_table(spark, rows, "fit_id string, pos int, median double, center double, scale double")
 
 
-def imputed_long(train: DataFrame, fit: PreparationFit, positions: Sequence[int]) -> DataFrame:
-    """Imputed training values of ``positions`` in long form ``row_id, pos, x``."""
-    packed = F.arrays_zip(
-        F.array(*[F.lit(p) for p in positions]).alias("pos"),
-        impute_expr(F.col("features"), fit.medians, positions).alias("x"),
+def imputed_sets_long(train_sets: DataFrame, fits: dict[str, PreparationFit], which: str) -> DataFrame:
+    """Imputed training values in long form ``fit_id, row_id, pos, x`` for one stage's positions.
+
+    The per-fit state is a table of (fits x features) rows, joined by key.
+    """
+    state = _fit_positions(train_sets.sparkSession, fits, which)
+    long = train_sets.select("fit_id", "row_id", F.posexplode("features").alias("pos", "x"))
+    return long.join(F.broadcast(state), ["fit_id", "pos"]).select(
+        "fit_id", "row_id", "pos", F.coalesce("x", "median").alias("x"), "center", "scale"
     )
-    return train.select("row_id", F.inline(packed))
 
 
-def fit_variance(train: DataFrame, fit: PreparationFit) -> None:
-    """Population variance per imputed feature; keep features whose max exceeds their min."""
+def fit_variances(train_sets: DataFrame, fits: dict[str, PreparationFit]) -> None:
+    """Population variance per fit and imputed feature; keep features whose max exceeds their min."""
     stats = (
-        imputed_long(train, fit, fit.impute_kept)
-        .groupBy("pos")
+        imputed_sets_long(train_sets, fits, "impute")
+        .groupBy("fit_id", "pos")
         .agg(F.var_pop("x").alias("v"), (F.max("x") > F.min("x")).alias("k"))
         .collect()
     )
-    fit.variances = {r["pos"]: float(r["v"]) for r in stats}
-    kept = {r["pos"] for r in stats if r["k"]}
-    fit.var_kept = [p for p in fit.impute_kept if p in kept]
+    for fit in fits.values():
+        fit.variances, fit.var_kept = {}, []
+    kept: dict[str, set] = {f: set() for f in fits}
+    for r in stats:
+        fits[r["fit_id"]].variances[r["pos"]] = float(r["v"])
+        if r["k"]:
+            kept[r["fit_id"]].add(r["pos"])
+    for f, fit in fits.items():
+        fit.var_kept = [p for p in fit.impute_kept if p in kept[f]]
+
+
+def fit_variance(train: DataFrame, fit: PreparationFit) -> None:
+    fit_variances(train.withColumn("fit_id", F.lit(fit.fit_id)), {fit.fit_id: fit})
 
 
 def fit_correlation(train: DataFrame, fit: PreparationFit, threshold: float = CORR_THRESHOLD) -> None:
-    """Absolute Pearson correlation of the variance-kept features, then the non-greedy filter."""
+    """Absolute Pearson correlation of the variance-kept features, then the non-greedy filter.
+
+    The matrix comes from MLlib's distributed Gram-matrix aggregation; only
+    the features x features result reaches the driver.
+    """
     vk = fit.var_kept
     if len(vk) >= 2:
         vec = train.select(array_to_vector(impute_expr(F.col("features"), fit.medians, vk)).alias("v"))
@@ -246,13 +292,21 @@ def fit_correlation(train: DataFrame, fit: PreparationFit, threshold: float = CO
     fit.dropped_by = dropped_by
 
 
-def fit_robust_scale(train: DataFrame, fit: PreparationFit) -> None:
-    """Quartiles (linear interpolation) of the imputed training values of the kept features."""
-    q = exact_quantiles(imputed_long(train, fit, fit.corr_kept), ["pos"], "x", [0.25, 0.5, 0.75]).collect()
-    out: dict[int, list[float]] = {}
+def fit_robust_scales(train_sets: DataFrame, fits: dict[str, PreparationFit]) -> None:
+    """Quartiles (linear interpolation) per fit of the imputed values of the correlation-kept features."""
+    long = imputed_sets_long(train_sets, fits, "correlation")
+    q = exact_quantiles(long, ["fit_id", "pos"], "x", [0.25, 0.5, 0.75]).collect()
+    out: dict[tuple, list[float]] = {}
     for r in q:
-        out.setdefault(r["pos"], [0.0, 0.0, 0.0])[[0.25, 0.5, 0.75].index(r["q"])] = float(r["quantile"])
-    fit.quartiles = {p: tuple(v) for p, v in out.items()}
+        out.setdefault((r["fit_id"], r["pos"]), [0.0, 0.0, 0.0])[[0.25, 0.5, 0.75].index(r["q"])] = float(r["quantile"])
+    for fit in fits.values():
+        fit.quartiles = {}
+    for (f, p), v in out.items():
+        fits[f].quartiles[p] = tuple(v)
+
+
+def fit_robust_scale(train: DataFrame, fit: PreparationFit) -> None:
+    fit_robust_scales(train.withColumn("fit_id", F.lit(fit.fit_id)), {fit.fit_id: fit})
 
 
 def _digamma_int(n: Column) -> Column:
@@ -264,7 +318,7 @@ def _digamma_int(n: Column) -> Column:
 
 
 def mutual_information(
-    scaled_long: DataFrame, labels: DataFrame, seed: int = 42, neighbours: int = MI_NEIGHBOURS
+    scaled_long: DataFrame, labels: DataFrame, seed: int = 42, neighbours: int = MI_NEIGHBOURS, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Nearest-neighbour mutual information of each feature with a binary label (Ross 2014).
 
@@ -272,69 +326,79 @@ def mutual_information(
     are scaled to unit variance, quantised to integers with a hashed jitter that
     separates ties, and ranked per (feature, class) and per feature with
     :func:`running_totals`; neighbour distances come from equi-joins on rank,
-    so no feature is ever sorted in a single task. Returns ``pos, mi``.
+    so no feature is ever sorted in a single task. Extra ``keys`` (such as a
+    fit id) are carried through every grouping. Returns ``keys..., pos, mi``.
     """
-    d = scaled_long.join(labels, "row_id")
-    sd = d.groupBy("pos").agg(F.stddev_pop("x").alias("_sd"))
+    keys = list(keys)
+    fk = keys + ["pos"]
+    d = scaled_long.join(labels, keys + ["row_id"])
+    sd = d.groupBy(*fk).agg(F.stddev_pop("x").alias("_sd"))
     unit = 2.0**QUANT_BITS
     jitter = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.col("pos")), F.lit(2**JITTER_BITS)).cast("long")
     z = F.col("x") / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
     z = F.greatest(F.least(z, F.lit(2.0**12)), F.lit(-(2.0**12)))
-    pts = d.join(sd, "pos").select(
-        "row_id", "pos", F.col("label").cast("int").alias("label"), (F.round(z * unit).cast("long") * (2**JITTER_BITS) + jitter).alias("q")
+    pts = d.join(sd, fk).select(
+        *keys,
+        "row_id",
+        "pos",
+        F.col("label").cast("int").alias("label"),
+        (F.round(z * unit).cast("long") * (2**JITTER_BITS) + jitter).alias("q"),
     )
-    n_class = pts.groupBy("pos", "label").agg(F.count("*").alias("n_c"))
-    pts = pts.join(n_class, ["pos", "label"]).where(F.col("n_c") > 1)
+    n_class = pts.groupBy(*fk, "label").agg(F.count("*").alias("n_c"))
+    pts = pts.join(n_class, fk + ["label"]).where(F.col("n_c") > 1)
     pts = pts.withColumn("k", F.least(F.lit(neighbours), F.col("n_c") - 1))
 
     # Rank within (feature, class); neighbours sit at ranks idx +/- 1..k.
-    ranked = running_totals(pts.withColumn("_one", F.lit(1)), ["pos", "label"], "q", ["_one"], index="idx").select(
-        "row_id", "pos", "label", "q", "k", "n_c", "idx"
+    ranked = running_totals(pts.withColumn("_one", F.lit(1)), fk + ["label"], "q", ["_one"], index="idx").select(
+        *keys, "row_id", "pos", "label", "q", "k", "n_c", "idx"
     )
     offsets = F.explode(F.array(*[F.lit(o) for o in range(-neighbours, neighbours + 1) if o != 0]))
-    probes = ranked.select("row_id", "pos", "label", "q", "k", "idx", offsets.alias("_o")).select(
-        "row_id", "pos", "label", "q", "k", (F.col("idx") + F.col("_o")).alias("nidx")
+    probes = ranked.select(*keys, "row_id", "pos", "label", "q", "k", "idx", offsets.alias("_o")).select(
+        *keys, "row_id", "pos", "label", "q", "k", (F.col("idx") + F.col("_o")).alias("nidx")
     )
-    other = ranked.select("pos", "label", F.col("idx").alias("nidx"), F.col("q").alias("nq"))
-    dist = probes.join(other, ["pos", "label", "nidx"]).groupBy("row_id", "pos", "label", "q", "k").agg(
+    other = ranked.select(*keys, "pos", "label", F.col("idx").alias("nidx"), F.col("q").alias("nq"))
+    dist = probes.join(other, fk + ["label", "nidx"]).groupBy(*keys, "row_id", "pos", "label", "q", "k").agg(
         F.array_sort(F.collect_list(F.abs(F.col("q") - F.col("nq")))).alias("_d")
     )
     radius = dist.select(
-        "row_id", "pos", "q", "k", F.greatest(F.element_at("_d", F.col("k").cast("int")), F.lit(1)).alias("r")
+        *keys, "row_id", "pos", "q", "k", F.greatest(F.element_at("_d", F.col("k").cast("int")), F.lit(1)).alias("r")
     )
 
     # m = points with |q_j - q| < r: count(q_j < q + r) - count(q_j <= q - r), over all classes.
-    keyed = pts.select("pos", (F.col("q") * 4 + 1).alias("key"), F.lit(1).alias("w"), F.lit(None).cast("long").alias("row_id"), F.lit(None).cast("string").alias("side"))
-    hi = radius.select("pos", ((F.col("q") + F.col("r")) * 4).alias("key"), F.lit(0).alias("w"), "row_id", F.lit("hi").alias("side"))
-    lo = radius.select("pos", ((F.col("q") - F.col("r")) * 4 + 2).alias("key"), F.lit(0).alias("w"), "row_id", F.lit("lo").alias("side"))
-    counted = running_totals(keyed.unionByName(hi).unionByName(lo), ["pos"], "key", ["w"]).where(F.col("side").isNotNull())
-    m = counted.groupBy("row_id", "pos").agg(
+    none_id = F.lit(None).cast("long").alias("row_id")
+    keyed = pts.select(*fk, (F.col("q") * 4 + 1).alias("key"), F.lit(1).alias("w"), none_id, F.lit(None).cast("string").alias("side"))
+    hi = radius.select(*fk, ((F.col("q") + F.col("r")) * 4).alias("key"), F.lit(0).alias("w"), "row_id", F.lit("hi").alias("side"))
+    lo = radius.select(*fk, ((F.col("q") - F.col("r")) * 4 + 2).alias("key"), F.lit(0).alias("w"), "row_id", F.lit("lo").alias("side"))
+    counted = running_totals(keyed.unionByName(hi).unionByName(lo), fk, "key", ["w"]).where(F.col("side").isNotNull())
+    m = counted.groupBy(*keys, "row_id", "pos").agg(
         (F.max(F.when(F.col("side") == "hi", F.col("cum_w"))) - F.max(F.when(F.col("side") == "lo", F.col("cum_w")))).alias("m")
     )
-    per_row = radius.join(m, ["row_id", "pos"]).join(pts.select("row_id", "pos", "n_c"), ["row_id", "pos"])
-    agg = per_row.groupBy("pos").agg(
+    per_row = radius.join(m, keys + ["row_id", "pos"]).join(pts.select(*keys, "row_id", "pos", "n_c"), keys + ["row_id", "pos"])
+    agg = per_row.groupBy(*fk).agg(
         F.count("*").alias("N"),
         F.avg(_digamma_int(F.col("k"))).alias("_pk"),
         F.avg(_digamma_int(F.col("n_c"))).alias("_pn"),
         F.avg(_digamma_int(F.col("m"))).alias("_pm"),
     )
     mi = _digamma_int(F.col("N")) + F.col("_pk") - F.col("_pn") - F.col("_pm")
-    return agg.select("pos", F.greatest(mi, F.lit(0.0)).alias("mi"))
+    return agg.select(*fk, F.greatest(mi, F.lit(0.0)).alias("mi"))
+
+
+def fit_mutual_informations(train_sets: DataFrame, fits: dict[str, PreparationFit], seed: int = 42) -> None:
+    """Mutual information per fit of every correlation-kept feature, on scaled training values."""
+    long = imputed_sets_long(train_sets, fits, "correlation").select(
+        "fit_id", "row_id", "pos", ((F.col("x") - F.col("center")) / F.col("scale")).alias("x")
+    )
+    labels = train_sets.select("fit_id", "row_id", "label")
+    rows = mutual_information(long, labels, seed, keys=["fit_id"]).collect()
+    for fit in fits.values():
+        fit.mi = {p: 0.0 for p in fit.corr_kept}
+    for r in rows:
+        fits[r["fit_id"]].mi[r["pos"]] = float(r["mi"])
 
 
 def fit_mutual_information(train: DataFrame, fit: PreparationFit, seed: int = 42) -> None:
-    """Mutual information of every correlation-kept feature, on scaled training values."""
-    kept = fit.corr_kept
-    if not kept:
-        fit.mi = {}
-        return
-    scaled = train.select("row_id", "label", fit.scaled_expr(kept, F.col("features")).alias("_s"))
-    packed = F.arrays_zip(F.array(*[F.lit(p) for p in kept]).alias("pos"), F.col("_s").alias("x"))
-    long = scaled.select("row_id", F.inline(packed))
-    rows = mutual_information(long, train.select("row_id", "label"), seed).collect()
-    fit.mi = {r["pos"]: float(r["mi"]) for r in rows}
-    for p in kept:
-        fit.mi.setdefault(p, 0.0)
+    fit_mutual_informations(train.withColumn("fit_id", F.lit(fit.fit_id)), {fit.fit_id: fit}, seed)
 
 
 def mrmr_order(fit: PreparationFit, max_k: int | None = None) -> list[tuple[int, float, float]]:
@@ -364,6 +428,33 @@ def mrmr_order(fit: PreparationFit, max_k: int | None = None) -> list[tuple[int,
     return out
 
 
+def fit_preparations(
+    train_sets: DataFrame,
+    names: Sequence[str],
+    threshold: float = CORR_THRESHOLD,
+    max_k: int | None = None,
+    seed: int = 42,
+    with_selection: bool = True,
+) -> dict[str, PreparationFit]:
+    """Fit every stage for every training set of ``fit_id, row_id, label, features`` in one pass per stage.
+
+    Only the correlation matrix is computed per fit (one distributed
+    aggregation each); everything else is keyed by ``(fit_id, pos)``.
+    """
+    sets = train_sets.select("fit_id", "row_id", "label", "features").cache()
+    fits = fit_imputers(sets, names)
+    fit_variances(sets, fits)
+    for f, fit in fits.items():
+        fit_correlation(sets.where(F.col("fit_id") == f), fit, threshold)
+    fit_robust_scales(sets, fits)
+    if with_selection:
+        fit_mutual_informations(sets, fits, seed)
+        for fit in fits.values():
+            fit.ranking = mrmr_order(fit, max_k)
+    sets.unpersist()
+    return fits
+
+
 def fit_preparation(
     train: DataFrame,
     names: Sequence[str],
@@ -373,16 +464,18 @@ def fit_preparation(
     seed: int = 42,
     with_selection: bool = True,
 ) -> PreparationFit:
-    """Fit every stage on ``train`` (``row_id, label, features``) in the fixed order."""
-    train = train.select("row_id", "label", "features")
-    fit = fit_imputer(train, names, fit_id)
-    fit_variance(train, fit)
-    fit_correlation(train, fit, threshold)
-    fit_robust_scale(train, fit)
-    if with_selection:
-        fit_mutual_information(train, fit, seed)
-        fit.ranking = mrmr_order(fit, max_k)
-    return fit
+    """Fit every stage on one training set (``row_id, label, features``) in the fixed order."""
+    sets = train.select("row_id", "label", "features").withColumn("fit_id", F.lit(fit_id))
+    return fit_preparations(sets, names, threshold, max_k, seed, with_selection)[fit_id]
+
+
+def fold_training_sets(rows: DataFrame, fold_col: str = "fold", prefix: str = "fold") -> DataFrame:
+    """Every row once per training set it belongs to: fit ``<prefix>_<i>`` holds all folds but ``i``."""
+    k = rows.agg(F.max(fold_col)).first()[0]
+    others = F.filter(F.sequence(F.lit(1), F.lit(int(k))), lambda i: i != F.col(fold_col))
+    return rows.withColumn("_f", F.explode(others)).withColumn(
+        "fit_id", F.concat(F.lit(f"{prefix}_"), F.col("_f").cast("string"))
+    ).drop("_f")
 
 
 def digamma(n: int) -> float:
