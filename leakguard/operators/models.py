@@ -162,6 +162,7 @@ def _tree_scorer(model, margin_scale: float | None = None) -> Scorer:
             )
         return out.drop(VEC, "rawPrediction", "probability", "prediction")
 
+    score.model = model
     return score
 
 

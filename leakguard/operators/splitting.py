@@ -50,17 +50,21 @@ def fold_count(groups: DataFrame, requested: int = 5) -> int:
     return int(fold_count_table(groups, requested).first()["n_folds"])
 
 
-def stratified_group_folds(groups: DataFrame, k: int, seed: int, group: str = "group_id") -> DataFrame:
+def stratified_group_folds(
+    groups: DataFrame, k, seed: int, group: str = "group_id", keys: Sequence[str] = ()
+) -> DataFrame:
     """Assign each group of a group table to a fold 1..k, balancing classes.
 
     Ordering: label ascending, ``n_rows`` descending, then the lower-case hex
     MD5 of ``seed:group_id`` ascending. The seed only reorders groups of equal
-    label and size.
+    label and size. With ``keys``, each key (such as a run) is numbered
+    separately, and ``k`` may be a column holding each key's fold count.
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(group)))
+    k = k if isinstance(k, F.Column) else F.lit(int(k))
     numbered = ordered_positions(
         groups,
-        [],
+        list(keys),
         [F.col("label"), -F.col("n_rows"), F.substring(h, 1, HASH_RANGE_DIGITS)],
         [h],
         name="_i",

@@ -65,3 +65,12 @@ def test_two_models_give_no_friedman_row(spark):
     assert sig.friedman_test(df).count() == 0
     wx = sig.wilcoxon_bonferroni(df).collect()
     assert [(r.base, r.other) for r in wx] == [("A", "B")] or [(r.base, r.other) for r in wx] == [("B", "A")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ensemble_cv_scores_match_sql(spark, folder):
+    from leakguard.plans import study
+
+    d = data_dir(folder)
+    got = study.ensemble_cv_scores(spark, d).toPandas()
+    assert_same_rows(got, duck(study.ENSEMBLE_CV_SCORES_SQL, d), ["run_id", "fold"])

@@ -87,3 +87,18 @@ def test_platt_matches_newton(spark):
     assert got.a == pytest.approx(a, abs=1e-8)
     assert got.b == pytest.approx(b, abs=1e-8)
     assert got.a < 0
+
+
+@pytest.mark.parametrize("name", ["RF", "GB"])
+def test_path_attributions_add_up(spark, name):
+    from leakguard.operators import explain as xp
+
+    train = _planted(spark, n=300, seed=4)
+    scorer = mdl.fit_model(name, train, {"n_estimators": 20, "max_depth": 4})
+    trees, weights, boosted = xp.tree_tables(spark, scorer.model)
+    pdf = scorer(train).orderBy("row_id").toPandas()
+    X = np.stack(pdf["features"].to_numpy())
+    phi, base = xp.path_attributions(X, trees, weights, boosted)
+    target = pdf["margin"].to_numpy() if name == "GB" else pdf["p"].to_numpy()
+    assert np.allclose(base + phi.sum(1), target, atol=1e-9)
+    assert int(np.argmax(np.abs(phi).mean(0))) == 0
