@@ -418,3 +418,24 @@ def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(feature_importance(spark, data_dir, params, tuning), scratch_path(spark, "study_importance"))
     write_csv(shap_summary(spark, data_dir, params, tuning), scratch_path(spark, "study_attribution"))
     return final.where(F.col("split") == "test")
+
+
+def lime_explain(spark: SparkSession, data_dir: str, seed: int = 42, n_samples: int = xp.LIME_SAMPLES) -> DataFrame:
+    """Quartile-rule surrogate weights for the picked test row of the best tree ensemble.
+
+    The row is the first true positive of the model's test predictions, else
+    the first positive, else the first row. Rules are in scaled units.
+    """
+    model_name = _best_tree_model(spark, data_dir, None, seed, None)
+    rows, fit = train_fit(spark, data_dir, seed)
+    k = 30
+    prepared = fit.transform(rows, k)
+    train = prepared.where(F.col("split") == "train").select("row_id", "label", "features")
+    test = prepared.where(F.col("split") == "test").select("row_id", "split", "label", "features")
+    scorer = mdl.fit_model(model_name, train, None, seed)
+    scored = scorer(test).withColumn("run_id", F.lit(0)).withColumn("model", F.lit(model_name))
+    pick = ev.explain_row_pick(scored.where(F.col("p").isNotNull()))
+    explain_rows = test.join(pick.select("row_id"), "row_id")
+    names = [fit.names[p] for p in fit.selected(k)]
+    out = xp.lime_explain(spark, scorer, train, explain_rows, names, n_samples=n_samples, seed=seed)
+    return out.select(F.lit(model_name).alias("model"), F.col("row_id").alias("test_index"), "feature_rule", "lime_weight")

@@ -102,3 +102,17 @@ def test_path_attributions_add_up(spark, name):
     target = pdf["margin"].to_numpy() if name == "GB" else pdf["p"].to_numpy()
     assert np.allclose(base + phi.sum(1), target, atol=1e-9)
     assert int(np.argmax(np.abs(phi).mean(0))) == 0
+
+
+def test_lime_finds_the_planted_feature(spark):
+    from leakguard.operators import explain as xp
+
+    train = _planted(spark, n=400, seed=6)
+    scorer = mdl.fit_model("LR", train)
+    rows = train.where("row_id < 2")
+    out = xp.lime_explain(spark, scorer, train, rows, [f"f{j}" for j in range(6)], n_samples=800, n_rules=3).toPandas()
+    assert set(out["row_id"]) == {0, 1}
+    for _, g in out.groupby("row_id"):
+        assert len(g) == 3
+        top = g.loc[g["lime_weight"].abs().idxmax(), "feature_rule"]
+        assert "f0" in top
