@@ -116,9 +116,12 @@ def cv_model_comparison(
     rows, feats = _train_val(spark, data_dir, seed)
     cv = tn.CrossValidation.build(rows, feats, 5, seed + CV_SEED_OFFSET)
     params = _params(mdl.model_names(models), params_by_model)
-    scores = tn.cv_scores(cv, params, seed)
+    preds = tn.fold_predictions(cv, params, seed)
+    scores = tn.cv_scores(cv, params, seed, preds)
     if all(m in params for m in TREE_MODELS):
-        scores = scores.unionByName(tn.ensemble_fold_scores(cv, params, seed))
+        scores = scores.unionByName(tn.ensemble_fold_scores(cv, params, seed, preds))
+    for d in preds.values():
+        d.unpersist()
     write_csv(scores, scratch_path(spark, "cv_fold_scores_csv"))
     tests = sig.statistical_tests(scores.withColumn("experiment_id", F.lit(0).cast("bigint"))).drop("experiment_id")
     write_csv(tests, scratch_path(spark, "cv_tests_csv"))
