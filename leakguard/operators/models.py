@@ -79,7 +79,8 @@ def fit_logistic_regression(train: DataFrame, C: float = 1.0, max_iter: int = 20
         elasticNetParam=0.0,
         standardization=False,
         maxIter=max_iter,
-        tol=1e-10,
+        # Relative loss change at which L-BFGS stops; the problem is strictly convex.
+        tol=1e-6,
     )
     model = lr.fit(_vectors(train))
 
