@@ -1,12 +1,12 @@
 """Exact Jaccard join on word shingles: size-banded tiles, bitmap bounds, sorted-array intersection.
 
 Two sets that are similar enough differ in a limited number of shingles. If
-the shingles are dealt into more segments than that, at least one segment is
-the same in both sets. So every document lists the hashes of its segments for
+the shingles are dealt into more segments than that, the rest of the segments
+are the same in both sets. So every document lists the hashes of its segments for
 the two size bands in which a partner can lie, and only documents with a common
-segment can be linked. They form tiles. Inside a tile, the differing bits of
-two hashed bitmaps bound the overlap from above, and only pairs that pass are
-intersected exactly.
+segment can be linked. The differing bits of two hashed bitmaps bound the
+overlap from above, which sorts out those that only share a passage. What is
+left forms tiles, in which pairs that pass the bound are intersected exactly.
 
 Equal sets count as one from the start. Links are wanted for the classes they
 form, so a pair that is already connected is not compared again: a group of
@@ -31,6 +31,10 @@ TILE_SHINGLES = 1 << 20
 #: Bytes of text whose segment hashes one task gathers.
 PART_BYTES = 16 << 20
 BITMAP_WORDS = 16
+#: Counters that shingles are counted in, by hash.
+COUNTERS = 1 << 20
+#: Sets with a common segment, up to which all their pairs are listed.
+FEW = 32
 
 
 def shingle_sets(part: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +62,14 @@ def set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return range_hashes(mix(hashes), bounds[:-1], bounds[1:]).view(np.int64)
 
 
+def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of bits per set, with the bit of each of its shingles."""
+    bits = BITMAP_WORDS * 64
+    maps = np.zeros((len(bounds) - 1, bits), np.uint8)
+    maps[np.repeat(np.arange(len(maps)), np.diff(bounds)), (hashes % np.uint64(bits)).astype(np.int64)] = 1
+    return np.packbits(maps, axis=1).view(np.uint64)
+
+
 class Bands:
     """Size bands such that similar sets lie in the same band or in neighbouring ones."""
 
@@ -71,15 +83,60 @@ class Bands:
         self.differing = (100 - percent) * (low[1:-1] + low[2:] - 2) // (100 + percent)
         self.low = low
 
+        #: Segments that two similar sets have in common at least; more segments than needed make this more than one.
+        self.common = self.differing // 6 + 1
+
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """Segments that a set of each size must share with others to have a partner."""
+        return self.common[np.maximum(self.of(sizes) - 1, 0)]
+
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.low, sizes, "right") - 1
 
 
-def segment_hashes(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def counter_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequent(docs: DataFrame, length: int) -> np.ndarray:
+    """Which counters hold far more shingles than others, as those of a passage that many documents share do.
+
+    The result has a fixed size. It only saves work: leaving the same shingles
+    out of all sets can't make two sets differ in more places.
+    """
+    width = COUNTERS // 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int32)
+        for batch in batches:
+            for part in chunks(batch["body"]):
+                total += np.bincount(counter_of(part.windows(part.hashes(lower=True), length)[1]), minlength=COUNTERS).astype(np.int32)
+        rows = [total[i : i + width].tobytes() for i in range(0, COUNTERS, width)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array(rows, pa.binary())], ["part", "counts"])
+
+    def add(part: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width, np.int64)
+        for batch in batches:
+            for row in batch["counts"]:
+                total += np.frombuffer(row.as_buffer(), np.int32)
+        full = np.flatnonzero(total > 4 * total.mean() + 16)
+        yield pa.RecordBatch.from_arrays([pa.array(full + part[0].as_py() * width)], ["counter"])
+
+    found = docs.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "counter long")
+    frequent = np.zeros(COUNTERS, bool)
+    frequent[[r[0] for r in found.collect()]] = True
+    return frequent
+
+
+def segment_hashes(
+    hashes: np.ndarray, bounds: np.ndarray, percent: int, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the segments of each set and the set of each, for both tiles of its band.
 
     Segments with fewer than two shingles say little and are left out, where
-    enough others remain to find every partner.
+    enough others remain to find every partner. Frequent shingles are left out
+    too; sets that they make up for the most part list their segments with them
+    as well, to find each other.
     """
     sizes = np.diff(bounds)
     if not len(hashes):
@@ -87,51 +144,66 @@ def segment_hashes(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     bands = Bands(percent, int(sizes.max()))
     band, owner = bands.of(sizes), np.repeat(np.arange(len(sizes)), sizes)
     spread, values = mix(hashes ^ np.uint64(0x5DEECE66D)) >> np.uint64(32), mix(hashes + np.uint64(1))
+    telling = ~frequent[counter_of(hashes)]
     found, sets = [], []
     for shift in (0, 1):
         tile = band - shift
         differing = np.where((tile >= 0) & (sizes > 0), bands.differing[np.maximum(tile, 0)], 0)
+        wanted = differing + bands.common[np.maximum(tile, 0)]
         # Sets that can differ in nothing are linked by being equal.
-        segments = np.where(differing > 0, differing + 1 + (differing + 15) // 16, 0)
-        first = np.r_[0, np.cumsum(segments)]
-        member = segments[owner] > 0
-        place = first[owner[member]] + (spread[member] * segments[owner[member]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        total = np.zeros(first[-1], np.uint64)
-        np.add.at(total, place, values[member])
-        count = np.bincount(place, minlength=first[-1])
-        own = np.repeat(np.arange(len(sizes)), segments)
-        full = np.bincount(own, count >= 2, minlength=len(sizes))
-        listed = (count >= 2) | (full <= differing)[own]
-        number = np.arange(first[-1]) - first[own]
-        salt = mix((tile[own].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
-        found.append(mix(total ^ salt)[listed])
-        sets.append(own[listed])
+        segments = np.where(differing > 0, wanted + (wanted + 11) // 12, 0)
+        for whole in (False, True):
+            first = np.r_[0, np.cumsum(segments)]
+            member = (segments[owner] > 0) & (telling | whole)
+            own = owner[member]
+            place = first[own] + (spread[member] * segments[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            total = np.zeros(first[-1], np.uint64)
+            np.add.at(total, place, values[member])
+            count = np.bincount(place, minlength=first[-1])
+            own = np.repeat(np.arange(len(sizes)), segments)
+            poor = np.bincount(own, count >= 2, minlength=len(sizes)) < wanted
+            listed = (count >= 2) | (poor[own] & whole)
+            number = np.arange(first[-1]) - first[own]
+            salt = mix((tile[own].astype(np.uint64) << np.uint64(40)) + np.uint64(2) * number.astype(np.uint64) + np.uint64(whole))
+            found.append(mix(total ^ salt)[listed])
+            sets.append(own[listed])
+            segments = np.where(poor, segments, 0)
     return np.concatenate(found), np.concatenate(sets)
 
 
-def _named_sets(docs: DataFrame, length: int) -> DataFrame:
-    """Name and size of every document's shingle set."""
+def _named_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Name, size, bitmap and least number of shared segments of every document's shingle set."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["body"]):
                 hashes, bounds = shingle_sets(part, length)
-                columns = [batch["id"][part.first : part.last], pa.array(set_names(hashes, bounds)), pa.array(np.diff(bounds))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "name", "size"])
+                bits = bitmaps(hashes, bounds).view(np.int64)
+                maps = pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * BITMAP_WORDS, pa.array(bits.ravel()))
+                sizes = np.diff(bounds)
+                needed = Bands(percent, int(sizes.max())).needed(sizes)
+                columns = [batch["id"][part.first : part.last], *map(pa.array, (set_names(hashes, bounds), sizes, needed)), maps]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "name", "size", "needed", "bits"])
 
-    return docs.mapInArrow(name, "id long, name long, size long")
+    return docs.mapInArrow(name, "id long, name long, size long, needed long, bits array<long>")
 
 
 def _candidates(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Edges ``(a, b, common)`` between names of sets that share a segment, stars around the smallest name of each."""
+    """Pairs ``(a, b, common, many)`` of names of sets that share a segment.
+
+    Up to ``FEW`` sets with the same segment are listed pair by pair. More of
+    them form a star around the smallest name, marked ``many``. ``common`` adds
+    up to the number of segments that ``a`` shares with any other set.
+    """
     parts = max(1, text_bytes(docs, "body") // PART_BYTES)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, length))  # one byte per counter
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["body"]):
                 sets, bounds = shingle_sets(chunk, length)
                 names = set_names(sets, bounds)
-                found, own = segment_hashes(sets, bounds, percent)
+                found, own = segment_hashes(sets, bounds, percent, frequent.value)
                 part = (found % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 found, own, part = found[order], own[order], part[order]
@@ -151,25 +223,42 @@ def _candidates(docs: DataFrame, length: int, percent: int) -> DataFrame:
             hashes.append(np.frombuffer(found, np.uint64))
             names.append(np.frombuffer(own, np.int64)[np.frombuffer(place, "<u4")])
         found, name = np.concatenate(hashes), np.concatenate(names)
-        order = np.argsort(found, kind="stable")
+        order = np.lexsort((name, found))
         found, name = found[order], name[order]
+        new = np.r_[True, (found[1:] != found[:-1]) | (name[1:] != name[:-1])]
+        found, name = found[new], name[new]
         first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-        group = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(found)]))
-        least, most = np.minimum.reduceat(name, first), np.maximum.reduceat(name, first)
-        shared = (least != most)[group]
-        pairs, common = np.unique(np.stack([name[shared], least[group[shared]]], 1), axis=0, return_counts=True)
-        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(common)], ["a", "b", "common"])
+        size = np.diff(np.r_[first, len(found)])
+        group, size, least = (np.repeat(x, size) for x in (np.arange(len(first)), size, name[first]))
+        star = size > 1
+        rows = [np.stack([name[star], least[star], (size[star] > FEW).astype(np.int64)], 1)]
+        few = np.flatnonzero((size > 2) & (size <= FEW))
+        group, name = group[few], name[few]
+        for step in range(1, FEW - 1):
+            both = group[step:] == group[:-step]
+            rows.append(np.stack([name[step:][both], name[:-step][both], np.full(both.sum(), -1)], 1))
+        pairs, common = np.unique(np.concatenate(rows), axis=0, return_counts=True)
+        common[pairs[:, 2] < 0] = 0
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(common), pa.array(pairs[:, 2] > 0)], ["a", "b", "common", "many"])
 
     dealt = docs.mapInArrow(deal, "part long, hashes binary, places binary, names binary")
-    return dealt.groupBy("part").applyInArrow(meet, "a long, b long, common long")
+    return dealt.groupBy("part").applyInArrow(meet, "a long, b long, common long, many boolean")
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = BITMAP_WORDS * 64
-    maps = np.zeros((len(sets), bits), np.uint8)
-    for row, own in zip(maps, sets):
-        row[(own % np.uint64(bits)).astype(np.int64)] = 1
-    return np.packbits(maps, axis=1).view(np.uint64)
+def _plausible(candidates: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Candidate edges without those that the shared segments or the bitmaps rule out."""
+    shared = candidates.groupBy(F.col("a").alias("name")).agg(F.sum("common").alias("common"))
+    able = stored(shared.join(distinct.select("name", "needed"), "name").filter("common >= needed").select("name"), "able-sets")
+    pairs = candidates.filter("a != b").groupBy("a", "b").agg(F.max("many").alias("many"))
+    pairs = pairs.join(able.withColumnRenamed("name", "a"), "a", "left_semi")
+    left = distinct.select(F.col("name").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
+    right = distinct.select(F.col("name").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
+    # The middle of a star only holds the others together, so it may be any set.
+    known = pairs.filter("not many").join(able.withColumnRenamed("name", "b"), "b", "left_semi").join(left, "a").join(right, "b")
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    apart = F.greatest(apart, F.abs(F.col("size_a") - F.col("size_b")))
+    close = known.filter((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+    return close.select("a", "b").unionByName(pairs.filter("many").select("a", "b"))
 
 
 def link_sets(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -178,7 +267,8 @@ def link_sets(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list
     Sets are taken in the given order, so a set that many others are close to should come first.
     """
     classes, links = classes.copy(), []
-    sizes, maps = np.array([len(s) for s in sets]), _bitmaps(sets)
+    sizes = np.array([len(s) for s in sets])
+    maps = bitmaps(np.concatenate(sets), np.r_[0, np.cumsum(sizes)])
     for i, own in enumerate(sets):
         if (classes == classes[i]).all():
             break
@@ -235,12 +325,15 @@ def near_duplicate_classes(
     hashes.
     """
     bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    named = stored(_named_sets(bodies, shingle_words), "shingle-sets")
+    named = stored(_named_sets(bodies, shingle_words, percent), "shingle-sets")
     distinct = stored(
-        named.filter("size > 0").groupBy("name").agg(F.min("id").alias("id"), F.first("size").alias("size")), "distinct-sets"
+        named.filter("size > 0")
+        .groupBy("name")
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "needed", "bits")]),
+        "distinct-sets",
     )
     candidates = stored(_candidates(bodies.filter("body is not null"), shingle_words, percent), "candidates")
-    clusters = connected_components(candidates).withColumnRenamed("id", "name").withColumnRenamed("component", "cluster")
+    clusters = connected_components(_plausible(candidates, distinct, percent)).withColumnRenamed("id", "name").withColumnRenamed("component", "cluster")
     # The set that shares most of its segments stands closest to the rest of its cluster.
     common = candidates.groupBy(F.col("a").alias("name")).agg(F.sum("common").alias("common"))
     members = clusters.join(distinct, "name").join(common, "name", "left")
