@@ -22,9 +22,9 @@ LINES = 64
 #: Half width of a window, in radii, and the chance that a vector at that radius falls into it.
 HALF_WIDTH = 1.5
 HIT = 0.8664
-WIDEN = 1.2
+WIDEN = 1.25
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 1024
 
 
 def usable(vector: Column) -> Column:
@@ -44,35 +44,39 @@ class ProjectionIndex:
         self.places = np.take_along_axis(places, self.order, axis=1)
         spread = HIT * LINES - 2 * np.sqrt(LINES * HIT * (1 - HIT))
         self.threshold = int(np.floor(spread))
-        self.start = float(np.median(self.places[:, -1] - self.places[:, 0])) / 64 or 1.0
-
-    def search(self, query: np.ndarray, skip: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and distances of the ``k`` nearest found, without place ``skip`` (-1: none)."""
-        n = len(self.vectors)
-        wanted = min(k, n - (skip >= 0))
-        hits = np.zeros(n, np.int16)
-        known = np.zeros(n, bool)
-        if skip >= 0:
-            known[skip] = True
-        own = query @ self.lines
-        low = np.array([np.searchsorted(p, x) for p, x in zip(self.places, own)])
+        self.start = float(np.median(self.places[:, -1] - self.places[:, 0])) / 16 or 1.0
+
+    def search(self, queries: np.ndarray, skip: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and distances of the nearest found for each query, ``k`` or more, without place ``skip`` (-1: none)."""
+        n, asked = len(self.vectors), len(queries)
+        own = queries @ self.lines
+        low = np.stack([np.searchsorted(p, x) for p, x in zip(self.places, own.T)], 1)
         high = low.copy()
-        found, distances, radius = np.zeros(0, np.int64), np.zeros(0), self.start
-        while len(found) < wanted or np.partition(distances, wanted - 1)[wanted - 1] > radius:
-            if not wanted or known.all():
-                break
-            radius *= WIDEN
-            for i, line in enumerate(self.places):
-                a = np.searchsorted(line, own[i] - HALF_WIDTH * radius)
-                b = np.searchsorted(line, own[i] + HALF_WIDTH * radius, "right")
-                hits[self.order[i, a : low[i]]] += 1
-                hits[self.order[i, high[i] : b]] += 1
-                low[i], high[i] = min(a, low[i]), max(b, high[i])
-            new = np.flatnonzero((hits >= self.threshold) & ~known)
-            known[new] = True
-            found = np.r_[found, new]
-            distances = np.r_[distances, np.sqrt(((self.vectors[new] - query) ** 2).sum(1))]
-        return found, distances
+        hits, known = np.zeros((asked, n), np.uint8), np.zeros((asked, n), bool)
+        known[np.flatnonzero(skip >= 0), skip[skip >= 0]] = True
+        found = [(np.zeros(0, np.int64), np.zeros(0))] * asked
+        wanted, radius = np.minimum(k, n - (skip >= 0)), self.start
+        active = np.flatnonzero(wanted > 0)
+        while len(active):
+            reach = HALF_WIDTH * radius
+            wider = [(np.searchsorted(p, x - reach), np.searchsorted(p, x + reach, "right")) for p, x in zip(self.places, own[active].T)]
+            left, right = (np.stack(x, 1) for x in zip(*wider))
+            still = []
+            for q, a, b in zip(active, left, right):
+                for order, a0, a1, b0, b1 in zip(self.order, a.tolist(), low[q].tolist(), high[q].tolist(), b.tolist()):
+                    hits[q, order[a0:a1]] += 1
+                    hits[q, order[b0:b1]] += 1
+                low[q], high[q] = a, b
+                new = np.flatnonzero((hits[q] >= self.threshold) & ~known[q])
+                known[q, new] = True
+                places = np.r_[found[q][0], new]
+                distances = np.r_[found[q][1], np.sqrt(((self.vectors[new] - queries[q]) ** 2).sum(1))]
+                found[q] = places, distances
+                enough = np.count_nonzero(distances <= radius) >= wanted[q]
+                if not enough and not known[q].all():
+                    still.append(q)
+            active, radius = np.array(still, np.int64), radius * WIDEN
+        return found
 
 
 def nearest_neighbours(
@@ -111,9 +115,9 @@ def nearest_neighbours(
         if table.num_rows and queries.num_rows:
             ids, own = matrix(table)
             index = ProjectionIndex(own)
-            for query, values in zip(*matrix(queries)):
-                at = int(np.searchsorted(ids, query))
-                found, distance = index.search(values, at if at < len(ids) and ids[at] == query else -1, k)
+            names, values = matrix(queries)
+            at = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
+            for query, (found, distance) in zip(names, index.search(values, np.where(ids[at] == names, at, -1), k)):
                 best = np.lexsort((ids[found], distance))[:k]
                 for column, part in zip(out, (np.full(len(best), query), ids[found[best]], distance[best])):
                     column.append(part)
