@@ -183,13 +183,16 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_id
                 marked = [i for i in range(part.first, part.last) if runs[i].is_valid]
                 hashes = part.hashes() if marked else None
                 gone = np.zeros(len(part.starts) + 1, np.int64)
-                for i in marked:
-                    first = part.rows[i - part.first]
-                    edges = runs[i].values.to_numpy().reshape(-1, 2)
-                    at = first + np.concatenate([np.arange(a, b + 1) for a, b in edges])
+                if marked:
+                    places, kept = [], []
+                    for i in marked:
+                        edges = runs[i].values.to_numpy().reshape(-1, 2) + part.rows[i - part.first]
+                        places.append(np.concatenate([np.arange(a, b + 1) for a, b in edges]))
+                        kept.append(owned[i].values.to_numpy() if owned[i].is_valid else np.zeros(0, np.int64))
+                    at = np.concatenate(places)
                     keys = range_hashes(hashes, at, at + window).view(np.int64)
-                    kept = owned[i].values.to_numpy(zero_copy_only=False) if owned[i].is_valid else np.zeros(0, np.int64)
-                    lost = at[~np.isin(keys, kept)]
+                    ends = np.cumsum([len(x) for x in places])
+                    lost = at[np.concatenate([~np.isin(keys[e - len(x) : e], own) for e, x, own in zip(ends, places, kept)])]
                     np.add.at(gone, lost, 1)
                     np.add.at(gone, lost + window, -1)
                 gone = np.cumsum(gone)[:-1] > 0
