@@ -63,11 +63,12 @@ class ProjectionIndex:
             left, right = (np.stack(x, 1) for x in zip(*wider))
             still = []
             for q, a, b in zip(active, left, right):
+                own_hits = hits[q]
                 for order, a0, a1, b0, b1 in zip(self.order, a.tolist(), low[q].tolist(), high[q].tolist(), b.tolist()):
-                    hits[q, order[a0:a1]] += 1
-                    hits[q, order[b0:b1]] += 1
+                    own_hits[order[a0:a1]] += 1
+                    own_hits[order[b0:b1]] += 1
                 low[q], high[q] = a, b
-                new = np.flatnonzero((hits[q] >= self.threshold) & ~known[q])
+                new = np.flatnonzero((own_hits >= self.threshold) & ~known[q])
                 known[q, new] = True
                 places = np.r_[found[q][0], new]
                 distances = np.r_[found[q][1], np.sqrt(((self.vectors[new] - queries[q]) ** 2).sum(1))]
