@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from leakguard.llm.words import chunks, range_hashes
 DISCOUNTED = 5
 #: Text whose n-grams one task gathers, in bytes.
 PART_BYTES = 32 << 20
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 END = np.array([0x2545F4914F6CDD1D], np.uint64)
 
 
@@ -219,7 +220,7 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
     end = range_hashes(END, np.array([0]), np.array([1]))[0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, tokens, sizes in _blocks(batches):
+        for block, (ids, tokens, sizes) in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
             owner = np.repeat(np.arange(len(sizes)), sizes)
             for size in range(1, order + 1):
                 at, hashes = _grams(tokens, owner, size)
@@ -234,11 +235,12 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
                 for p, a, b in ranges:
                     used, where = np.unique(texts[ends[a] - count[a] : ends[b - 1]], return_inverse=True)
                     own = ids.take(pa.array(used))
-                    rows.append((size, p, names[a:b].tobytes(), count[a:b].astype("<u4").tobytes(), where.astype("<u4").tobytes(), own))
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+                    places = [x.astype("<u4").tobytes() for x in (count[a:b], where)]
+                    rows.append((size, p, names[a:b].tobytes(), *places, own, block))
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                    ["size", "part", "grams", "counts", "texts", "ids"],
+                    ["size", "part", "grams", "counts", "texts", "ids", "block"],
                 )
 
     def look_up(listed: pa.Table, grams: pa.Table) -> pa.Table:
@@ -266,17 +268,27 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
                 sums += [total(value(plain, plain_unknown)), *(total(x).astype(np.int64) for x in ones)]
             else:
                 sums += [np.zeros(len(sums[0])), *[np.zeros(len(sums[0]), np.int64)] * 3]
-            out.append(pa.table([row["ids"][0].values, *map(pa.array, sums)], ["id", "score", "plain", "tokens", "known", "rows"]))
-        return pa.concat_tables(out) if out else pa.schema(kinds).empty_table()
+            out.append((row["block"][0].as_py(), row["ids"][0].values, *sums))
+        lists = [pa.array([r[0] for r in out], pa.int64())]
+        return pa.table(lists + [pa.array([r[i + 1] for r in out], pa.list_(kind)) for i, (_, kind) in enumerate(kinds)], ["block", *dict(kinds)])
+
+    def add(table: pa.Table) -> pa.Table:
+        """Sums of a block's texts over all parts."""
+        ids, which = np.unique(table["id"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        sums = [np.bincount(which, table[c].combine_chunks().flatten().to_numpy()) for c, _ in kinds[1:]]
+        return pa.table([pa.array(x).cast(kind) for x, (_, kind) in zip((ids, *sums), kinds)], list(dict(kinds)))
 
     kinds = [("id", pa.int64()), ("score", pa.float64()), ("plain", pa.float64()), *[(c, pa.int64()) for c in ("tokens", "known", "rows")]]
-    listed = bodies.mapInArrow(deal, "size int, part long, grams binary, counts binary, texts binary, ids array<long>")
+    listed = bodies.mapInArrow(deal, "size int, part long, grams binary, counts binary, texts binary, ids array<long>, block long")
     table = model.grams.withColumn("part", F.pmod("gram", F.lit(parts)))
-    sums = (
+    arrays = "score array<double>, plain array<double>, tokens array<long>, known array<long>, rows array<long>"
+    found = (
         listed.groupBy("size", "part")
         .cogroup(table.groupBy("size", "part"))
-        .applyInArrow(look_up, "id long, score double, plain double, tokens long, known long, rows long")
+        .applyInArrow(look_up, f"block long, id array<long>, {arrays}")
     )
+    numbers = "id long, score double, plain double, tokens long, known long, rows long"
+    sums = found.groupBy("block").applyInArrow(add, numbers)
     # Every row of a document brings one end, so repeated rows can be told apart from longer texts.
     by_id = sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("score", "plain", "tokens", "known", "rows")])
     return by_id.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select(
