@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakguard.llm.words import chunks, range_hashes
 
 MARK = "▁"
-DECODED_TOKENS = 1 << 20
+ENCODED_BYTES = 1 << 20
+DECODED_TOKENS = 1 << 18
 
 
 @dataclass
@@ -182,7 +184,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in chunks(batch.column(1)):
+            for part in chunks(batch.column(1), size=ENCODED_BYTES):
                 full = np.diff(part.bounds) > 0
                 data = np.insert(part.data, part.bounds[:-1][full], 32)
                 texts = part.bounds + np.r_[0, np.cumsum(full)]

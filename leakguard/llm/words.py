@@ -109,12 +109,12 @@ class Words:
         return range_hashes(hashes, self.rows[:-1], self.rows[1:])
 
 
-def chunks(column: pa.Array, separators: np.ndarray = WHITE) -> Iterator[Words]:
-    """The words of a text column, a few megabytes of whole texts at a time."""
+def chunks(column: pa.Array, separators: np.ndarray = WHITE, size: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of a text column, about ``size`` bytes of whole texts at a time."""
     data, bounds = text_buffer(column)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         part, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         inside = ~separators[part]
         before = np.zeros(len(part) + 1, bool)
