@@ -28,7 +28,8 @@ from leakguard.llm.words import chunks, range_hashes
 
 #: Counts up to this one get their own Good-Turing discount.
 DISCOUNTED = 5
-#: Text whose n-grams one task gathers, in bytes.
+#: Text whose n-grams one task gathers for counting and for scoring, in bytes.
+COUNTED_BYTES = 8 << 20
 PART_BYTES = 32 << 20
 BLOCK_TOKENS = 1_000_000
 END = np.array([0x2545F4914F6CDD1D], np.uint64)
@@ -159,7 +160,7 @@ def train_katz(docs: DataFrame, order: int = 2, least: int = 2, text: str = "tex
     text counts as empty; an empty table gives a model that knows no token.
     """
     bodies = docs.select(F.lit(0).cast("long").alias("id"), F.col(text).alias("body"))
-    parts = max(1, text_bytes(bodies, "body") // PART_BYTES)
+    parts = max(1, text_bytes(bodies, "body") // COUNTED_BYTES)
     counts = stored(_counts(bodies, order, parts, least), "ngram-counts")
     small = counts.filter("gram is null").groupBy("size", "count").agg(F.sum("types")).collect()
     off = {k: discounts({r[1]: r[2] for r in small if r[0] == k}) for k in range(1, order + 1)}
