@@ -4,9 +4,9 @@ Two sets that are similar enough differ in a limited number of shingles. If
 the shingles are dealt into more segments than that, the rest of the segments
 are the same in both sets. So every document lists the hashes of its segments for
 the two size bands in which a partner can lie, and only documents with a common
-segment can be linked. The differing bits of two hashed bitmaps bound the
-overlap from above, which sorts out those that only share a passage. What is
-left forms tiles, in which pairs that pass the bound are intersected exactly.
+segment can be linked. They form tiles, in which the differing bits of two hashed
+bitmaps bound the overlap from above; this sorts out those that only share a
+passage. Sets that the bound leaves together are intersected exactly.
 
 Equal sets count as one from the start. Links are wanted for the classes they
 form, so a pair that is already connected is not compared again: a group of
@@ -33,8 +33,8 @@ PART_BYTES = 16 << 20
 BITMAP_WORDS = 16
 #: Counters that shingles are counted in, by hash.
 COUNTERS = 1 << 20
-#: Sets with a common segment, up to which all their pairs are listed.
-FEW = 32
+#: Bitmaps that are compared with each other at a time, about 2 MB.
+BLOCK_SETS = 1 << 14
 
 
 def shingle_sets(part: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +49,9 @@ def shingle_sets(part: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         text = np.r_[text, short]
         hashes = np.r_[hashes, range_hashes(words, part.rows[short], part.rows[short + 1])]
-    order = np.lexsort((hashes, text))
+    order = np.argsort(hashes)
+    # Few texts fit in 16 bits, which are sorted fastest.
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(part.counts))), kind="stable")]
     text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
@@ -189,11 +191,11 @@ def _named_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b, common, many)`` of names of sets that share a segment.
+    """Names of sets that share a segment: ``(name, centre, common)``.
 
-    Up to ``FEW`` sets with the same segment are listed pair by pair. More of
-    them form a star around the smallest name, marked ``many``. ``common`` adds
-    up to the number of segments that ``a`` shares with any other set.
+    All sets with the same segment get the smallest of their names as their
+    centre, that set too. ``common`` adds up to the number of segments that a
+    set shares with any other.
     """
     parts = max(1, text_bytes(docs, "body") // PART_BYTES)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, length))  # one byte per counter
@@ -229,36 +231,64 @@ def _candidates(docs: DataFrame, length: int, percent: int) -> DataFrame:
         found, name = found[new], name[new]
         first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
         size = np.diff(np.r_[first, len(found)])
-        group, size, least = (np.repeat(x, size) for x in (np.arange(len(first)), size, name[first]))
-        star = size > 1
-        rows = [np.stack([name[star], least[star], (size[star] > FEW).astype(np.int64)], 1)]
-        few = np.flatnonzero((size > 2) & (size <= FEW))
-        group, name = group[few], name[few]
-        for step in range(1, FEW - 1):
-            both = group[step:] == group[:-step]
-            rows.append(np.stack([name[step:][both], name[:-step][both], np.full(both.sum(), -1)], 1))
-        pairs, common = np.unique(np.concatenate(rows), axis=0, return_counts=True)
-        common[pairs[:, 2] < 0] = 0
-        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(common), pa.array(pairs[:, 2] > 0)], ["a", "b", "common", "many"])
+        least, size = np.repeat(name[first], size), np.repeat(size, size)
+        pairs, common = np.unique(np.stack([name, least], 1)[size > 1], axis=0, return_counts=True)
+        return pa.table([pa.array(x) for x in (pairs[:, 0], pairs[:, 1], common)], ["name", "centre", "common"])
 
     dealt = docs.mapInArrow(deal, "part long, hashes binary, places binary, names binary")
-    return dealt.groupBy("part").applyInArrow(meet, "a long, b long, common long, many boolean")
+    return dealt.groupBy("part").applyInArrow(meet, "name long, centre long, common long")
+
+
+def close_bitmaps(bits: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs that connect all sets that may be similar by their bitmaps and sizes.
+
+    A set is compared only with those that nothing has reached yet, so many
+    copies of one text cost one comparison each.
+    """
+    links = []
+    rest, reached = np.arange(len(bits)), []
+    while len(rest):
+        if not reached:
+            reached, rest, rest_bits, rest_sizes = [rest[0]], rest[1:], bits[rest[1:]], sizes[rest[1:]]
+        i = reached.pop()
+        apart = np.bitwise_count(rest_bits ^ bits[i]).sum(1, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(rest_sizes - sizes[i]))
+        near = (100 + percent) * apart <= (100 - percent) * (rest_sizes + sizes[i])
+        if near.any():
+            links.append((np.full(near.sum(), i), rest[near]))
+            reached.extend(rest[near])
+            rest, rest_bits, rest_sizes = rest[~near], rest_bits[~near], rest_sizes[~near]
+    return links
 
 
 def _plausible(candidates: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Candidate edges without those that the shared segments or the bitmaps rule out."""
-    shared = candidates.groupBy(F.col("a").alias("name")).agg(F.sum("common").alias("common"))
-    able = stored(shared.join(distinct.select("name", "needed"), "name").filter("common >= needed").select("name"), "able-sets")
-    pairs = candidates.filter("a != b").groupBy("a", "b").agg(F.max("many").alias("many"))
-    pairs = pairs.join(able.withColumnRenamed("name", "a"), "a", "left_semi")
-    left = distinct.select(F.col("name").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
-    right = distinct.select(F.col("name").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
-    # The middle of a star only holds the others together, so it may be any set.
-    known = pairs.filter("not many").join(able.withColumnRenamed("name", "b"), "b", "left_semi").join(left, "a").join(right, "b")
-    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    apart = F.greatest(apart, F.abs(F.col("size_a") - F.col("size_b")))
-    close = known.filter((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-    return close.select("a", "b").unionByName(pairs.filter("many").select("a", "b"))
+    """Edges ``(a, b)`` that connect all candidates which neither the shared segments nor the bitmaps rule out."""
+    shared = candidates.groupBy("name").agg(F.sum("common").alias("common"))
+    able = shared.join(distinct, "name").filter("common >= needed").select("name", "size", "bits")
+    sets = stored(candidates.select("name", "centre").distinct().join(able, "name"), "able-sets")
+    around = sets.groupBy("centre").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    bins = max(1, sets.count() // BLOCK_SETS)
+    # Few sets around a centre share a tile with others. Many are cut into blocks, and each two blocks make a tile.
+    own, other = F.pmod(F.xxhash64("name"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    tile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("centre"), F.lit(bins))).otherwise(
+        F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other"))
+    )
+    tiles = sets.join(around.select("centre", blocks.alias("blocks")), "centre").withColumn("own", own).withColumn("other", other)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("centre", "ascending"), ("name", "ascending")]).combine_chunks()
+        names, centre, sizes = (table[c].to_numpy() for c in ("name", "centre", "size"))
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        cuts = np.flatnonzero(np.r_[True, centre[1:] != centre[:-1]])
+        links = [np.zeros((2, 0), np.int64)]
+        for a, b in zip(cuts, np.r_[cuts[1:], len(centre)]):
+            links += [np.stack(x) + a for x in close_bitmaps(bits[a:b], sizes[a:b], percent)]
+        a, b = np.concatenate(links, 1)
+        return pa.table([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
+
+    tiles = tiles.select(tile.alias("tile"), "centre", "name", "size", "bits")
+    return tiles.groupBy("tile").applyInArrow(compare, "a long, b long")
 
 
 def link_sets(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -335,7 +365,7 @@ def near_duplicate_classes(
     candidates = stored(_candidates(bodies.filter("body is not null"), shingle_words, percent), "candidates")
     clusters = connected_components(_plausible(candidates, distinct, percent)).withColumnRenamed("id", "name").withColumnRenamed("component", "cluster")
     # The set that shares most of its segments stands closest to the rest of its cluster.
-    common = candidates.groupBy(F.col("a").alias("name")).agg(F.sum("common").alias("common"))
+    common = candidates.groupBy("name").agg(F.sum("common").alias("common"))
     members = clusters.join(distinct, "name").join(common, "name", "left")
     members = stored(members.select("id", "size", "cluster", F.coalesce(F.col("common") / F.col("size"), F.lit(0.0)).alias("first")), "clusters")
     sizes = members.groupBy("cluster").agg(F.sum("size").alias("total"), F.max_by("id", "first").alias("hub"))
