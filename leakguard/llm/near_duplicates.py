@@ -30,11 +30,10 @@ from leakguard.llm.words import Words, chunks, mix, range_hashes
 TILE_SHINGLES = 1 << 20
 #: Bytes of text whose segment hashes one task gathers.
 PART_BYTES = 16 << 20
-BITMAP_WORDS = 16
 #: Counters that shingles are counted in, by hash.
 COUNTERS = 1 << 20
-#: Bitmaps that are compared with each other at a time, about 2 MB.
-BLOCK_SETS = 1 << 14
+#: 64-bit words of bitmaps that are compared with each other at a time, 2 MB.
+BLOCK_WORDS = 1 << 18
 
 
 def shingle_sets(part: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +63,28 @@ def set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return range_hashes(mix(hashes), bounds[:-1], bounds[1:]).view(np.int64)
 
 
-def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of bits per set, with the bit of each of its shingles."""
-    bits = BITMAP_WORDS * 64
-    maps = np.zeros((len(bounds) - 1, bits), np.uint8)
-    maps[np.repeat(np.arange(len(maps)), np.diff(bounds)), (hashes % np.uint64(bits)).astype(np.int64)] = 1
-    return np.packbits(maps, axis=1).view(np.uint64)
+def bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    """64-bit words of the bitmap of a set of each size: a power of two with at least two bits per shingle."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64)
+
+
+def bitmaps(hashes: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Bitmaps of all sets, one after another, each with its own number of ``words``.
+
+    A shingle flips one bit. So two bitmaps differ in no more bits than the sets
+    do in shingles, and long sets don't fill theirs.
+    """
+    first = np.cumsum(words) - words
+    sizes = np.diff(bounds)
+    bit = np.repeat(first * 64, sizes) + (hashes & np.repeat(words * 64 - 1, sizes).astype(np.uint64)).astype(np.int64)
+    return np.packbits(np.bincount(bit, minlength=int(words.sum()) * 64).astype(np.uint8) & 1).view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The bitmaps as rows of equal width, the smallest among them; wider ones are folded upon themselves."""
+    width = int(words.min())
+    first = np.cumsum(words) - words
+    return np.bitwise_xor.reduceat(bits.reshape(-1, width), first // width)
 
 
 class Bands:
@@ -180,9 +195,10 @@ def _named_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
         for batch in batches:
             for part in chunks(batch["body"]):
                 hashes, bounds = shingle_sets(part, length)
-                bits = bitmaps(hashes, bounds).view(np.int64)
-                maps = pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * BITMAP_WORDS, pa.array(bits.ravel()))
                 sizes = np.diff(bounds)
+                words = bitmap_words(sizes)
+                bits = pa.array(bitmaps(hashes, bounds, words).view(np.int64))
+                maps = pa.ListArray.from_arrays(np.r_[0, np.cumsum(words)].astype(np.int32), bits)
                 needed = Bands(percent, int(sizes.max())).needed(sizes)
                 columns = [batch["id"][part.first : part.last], *map(pa.array, (set_names(hashes, bounds), sizes, needed)), maps]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "name", "size", "needed", "bits"])
@@ -266,9 +282,9 @@ def _plausible(candidates: DataFrame, distinct: DataFrame, percent: int) -> Data
     shared = candidates.groupBy("name").agg(F.sum("common").alias("common"))
     able = shared.join(distinct, "name").filter("common >= needed").select("name", "size", "bits")
     sets = stored(candidates.select("name", "centre").distinct().join(able, "name"), "able-sets")
-    around = sets.groupBy("centre").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_SETS)
-    bins = max(1, sets.count() // BLOCK_SETS)
+    around = sets.groupBy("centre").agg(F.count("*").alias("n"), F.sum(F.size("bits")).alias("words")).filter("n > 1")
+    blocks = F.ceil(F.col("words") / BLOCK_WORDS)
+    bins = max(1, (around.agg(F.sum("words")).first()[0] or 0) // BLOCK_WORDS)
     # Few sets around a centre share a tile with others. Many are cut into blocks, and each two blocks make a tile.
     own, other = F.pmod(F.xxhash64("name"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     tile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("centre"), F.lit(bins))).otherwise(
@@ -279,11 +295,13 @@ def _plausible(candidates: DataFrame, distinct: DataFrame, percent: int) -> Data
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("centre", "ascending"), ("name", "ascending")]).combine_chunks()
         names, centre, sizes = (table[c].to_numpy() for c in ("name", "centre", "size"))
-        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        bits = table["bits"].combine_chunks()
+        words, bits = bits.value_lengths().to_numpy(), bits.flatten().to_numpy().view(np.uint64)
+        start = np.r_[0, np.cumsum(words)]
         cuts = np.flatnonzero(np.r_[True, centre[1:] != centre[:-1]])
         links = [np.zeros((2, 0), np.int64)]
         for a, b in zip(cuts, np.r_[cuts[1:], len(centre)]):
-            links += [np.stack(x) + a for x in close_bitmaps(bits[a:b], sizes[a:b], percent)]
+            links += [np.stack(x) + a for x in close_bitmaps(folded(bits[start[a] : start[b]], words[a:b]), sizes[a:b], percent)]
         a, b = np.concatenate(links, 1)
         return pa.table([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
 
@@ -298,7 +316,8 @@ def link_sets(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list
     """
     classes, links = classes.copy(), []
     sizes = np.array([len(s) for s in sets])
-    maps = bitmaps(np.concatenate(sets), np.r_[0, np.cumsum(sizes)])
+    words = np.full(len(sets), bitmap_words(sizes.mean()))
+    maps = bitmaps(np.concatenate(sets), np.r_[0, np.cumsum(sizes)], words).reshape(len(sets), -1)
     for i, own in enumerate(sets):
         if (classes == classes[i]).all():
             break
