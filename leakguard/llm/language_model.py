@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ DISCOUNTED = 5
 #: Text whose n-grams one task gathers for counting and for scoring, in bytes.
 COUNTED_BYTES = 8 << 20
 PART_BYTES = 32 << 20
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 END = np.array([0x2545F4914F6CDD1D], np.uint64)
 
 
@@ -48,7 +49,7 @@ class KatzModel:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, token hashes and text bounds of a few million tokens of whole texts; each text ends with ``END``."""
+    """Ids, token hashes and text bounds of about a million tokens of whole texts; each text ends with ``END``."""
     ids: list[np.ndarray] = []
     tokens: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
@@ -69,7 +70,7 @@ def _grams(tokens: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray
     at = np.arange(max(0, len(tokens) - size + 1))
     at = at[owner[at] == owner[at + size - 1]] if len(at) else at
     hashes = range_hashes(tokens, at, at + size)
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     return at[order], hashes[order]
 
 
@@ -77,9 +78,24 @@ def _heads(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
 
 
+def _code(count: int) -> str:
+    """The smallest type that numbers ``count`` things."""
+    return "<u2" if count <= 1 << 16 else "<u4"
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """Steps between sorted hashes, by byte position: the leading bytes are nearly all zero, and compress well."""
+    return np.diff(hashes, prepend=hashes.dtype.type(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
 def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Order that brings hashes together by part, and ``(part, from, to)`` in that order."""
-    part = hashes.view(np.int64) % parts
+    part = (hashes.view(np.int64) % parts).astype(np.min_scalar_type(parts))  # 16 bits are sorted fastest
     order = np.argsort(part, kind="stable")
     first = _heads(part[order])
     return order, list(zip(part[order[first]].tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)]))
@@ -102,19 +118,24 @@ def _counts(docs: DataFrame, order: int, parts: int, least: int) -> DataFrame:
                 place, ranges = _dealt(hashes[first], parts)
                 count = np.diff(np.r_[first, len(hashes)])[place].astype("<u4")
                 words = tokens[at[first[place], None] + np.arange(size)]
-                rows = [(size, p, count[a:b].tobytes(), words[a:b].tobytes()) for p, a, b in ranges]
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                rows = []
+                for p, a, b in ranges:
+                    # Most words are in many n-grams, so each is named once.
+                    names, place = np.unique(words[a:b], return_inverse=True)
+                    rows.append((size, p, count[a:b].tobytes(), _packed(names), place.astype(_code(len(names))).tobytes()))
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 3]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["size", "part", "counts", "words"]
+                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["size", "part", "counts", "names", "words"]
                 )
 
     def add(table: pa.Table) -> pa.Table:
         size = table["size"][0].as_py()
         counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()]).astype(np.int64)
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()])
+        names = [_unpacked(x) for x in table["names"].to_pylist()]
+        words = np.concatenate([n[np.frombuffer(x, _code(len(n)))] for n, x in zip(names, table["words"].to_pylist())])
         at = np.arange(0, len(words), size)
         grams = range_hashes(words, at, at + size)
-        order = np.argsort(grams, kind="stable")
+        order = np.argsort(grams)
         first = _heads(grams[order])
         total = np.add.reduceat(counts[order], first)
         small = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
@@ -126,7 +147,7 @@ def _counts(docs: DataFrame, order: int, parts: int, least: int) -> DataFrame:
         out = pa.concat_tables([grams, rest], promote_options="default")
         return out.add_column(0, "size", pa.array(np.full(len(out), size, np.int32)))
 
-    dealt = docs.mapInArrow(deal, "size int, part long, counts binary, words binary")
+    dealt = docs.mapInArrow(deal, "size int, part long, counts binary, names binary, words binary")
     kinds = "size int, gram long, history long, shorter long, count long, types long"
     return dealt.groupBy("size", "part").applyInArrow(add, kinds)
 
@@ -180,7 +201,8 @@ def train_katz(docs: DataFrame, order: int = 2, least: int = 2, text: str = "tex
         histories = level.select(F.col("gram").alias("history"), F.col("count").alias("seen"))
         lower = level.select(F.col("gram").alias("shorter"), F.col("p").alias("backed"))
         longer = longer.join(histories, "history").join(lower, "shorter")
-        longer = stored(longer.withColumn("p", _less(F.col("count"), off[size]) / F.col("seen")), "ngram-probabilities")
+        p = (_less(F.col("count"), off[size]) / F.col("seen")).alias("p")
+        longer = stored(longer.select("gram", "history", "count", "backed", p), "ngram-probabilities")
         # What the history's own n-grams leave over, shared out by the shorter history's estimates.
         left = (1 - F.sum("p")) / (1 - F.sum("backed"))
         backoff = stored(longer.groupBy("history").agg(F.log10(left).alias("backoff")), "backoff-weights")
@@ -220,29 +242,27 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
     order, unknown, plain_unknown = model.order, model.unknown, model.plain_unknown
     end = range_hashes(END, np.array([0]), np.array([1]))[0]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, (ids, tokens, sizes) in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            for size in range(1, order + 1):
-                at, hashes = _grams(tokens, owner, size)
-                first = _heads(hashes)
-                place, ranges = _dealt(hashes[first], parts)
-                count = np.diff(np.r_[first, len(hashes)])[place]
-                names = hashes[first[place]]
-                # The places of one n-gram follow each other, in the order of the n-grams.
-                ends = np.cumsum(count)
-                texts = owner[at][np.repeat(first[place] - (ends - count), count) + np.arange(len(at))]
-                rows = []
-                for p, a, b in ranges:
-                    used, where = np.unique(texts[ends[a] - count[a] : ends[b - 1]], return_inverse=True)
-                    own = ids.take(pa.array(used))
-                    places = [x.astype("<u4").tobytes() for x in (count[a:b], where)]
-                    rows.append((size, p, names[a:b].tobytes(), *places, own, block))
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                    ["size", "part", "grams", "counts", "texts", "ids", "block"],
-                )
+            at, hashes = _grams(tokens, owner, size)
+            first = _heads(hashes)
+            place, ranges = _dealt(hashes[first], parts)
+            count = np.diff(np.r_[first, len(hashes)])[place]
+            names = hashes[first[place]]
+            # The places of one n-gram follow each other, in the order of the n-grams.
+            ends = np.cumsum(count)
+            texts = owner[at][np.repeat(first[place] - (ends - count), count) + np.arange(len(at))]
+            rows = []
+            for p, a, b in ranges:
+                used, where = np.unique(texts[ends[a] - count[a] : ends[b - 1]], return_inverse=True)
+                places = [count[a:b].astype("<u4").tobytes(), where.astype(_code(len(used))).tobytes()]
+                rows.append((size, p, _packed(names[a:b]), *places, ids.take(pa.array(used)), block))
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                ["size", "part", "grams", "counts", "texts", "ids", "block"],
+            )
 
     def look_up(listed: pa.Table, grams: pa.Table) -> pa.Table:
         grams = grams.sort_by("gram")
@@ -250,9 +270,9 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
         out = []
         for row in listed.to_batches(max_chunksize=1):
             single = row["size"][0].as_py() == 1
-            names = np.frombuffer(row["grams"][0].as_buffer(), np.int64)
+            names = _unpacked(row["grams"][0].as_buffer()).view(np.int64)
             count = np.frombuffer(row["counts"][0].as_buffer(), "<u4")
-            texts = np.frombuffer(row["texts"][0].as_buffer(), "<u4")
+            texts = np.frombuffer(row["texts"][0].as_buffer(), _code(len(row["ids"][0])))
             at = np.searchsorted(table, names)
             at[at == len(table)] = 0
             known = table[at] == names if len(table) else np.zeros(len(names), bool)
@@ -280,16 +300,17 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
         return pa.table([pa.array(x).cast(kind) for x, (_, kind) in zip((ids, *sums), kinds)], list(dict(kinds)))
 
     kinds = [("id", pa.int64()), ("score", pa.float64()), ("plain", pa.float64()), *[(c, pa.int64()) for c in ("tokens", "known", "rows")]]
-    listed = bodies.mapInArrow(deal, "size int, part long, grams binary, counts binary, texts binary, ids array<long>, block long")
+    listed = "size int, part long, grams binary, counts binary, texts binary, ids array<long>, block long"
     table = model.grams.withColumn("part", F.pmod("gram", F.lit(parts)))
     arrays = "score array<double>, plain array<double>, tokens array<long>, known array<long>, rows array<long>"
-    found = (
-        listed.groupBy("size", "part")
-        .cogroup(table.groupBy("size", "part"))
-        .applyInArrow(look_up, f"block long, id array<long>, {arrays}")
-    )
     numbers = "id long, score double, plain double, tokens long, known long, rows long"
-    sums = found.groupBy("block").applyInArrow(add, numbers)
+    sums = None
+    for size in range(1, order + 1):  # one after another, so that the disk holds one size's places at a time
+        places = bodies.mapInArrow(partial(deal, size), listed).groupBy("size", "part")
+        grams = table.filter(F.col("size") == size).groupBy("size", "part")
+        found = places.cogroup(grams).applyInArrow(look_up, f"block long, id array<long>, {arrays}")
+        own = stored(found.groupBy("block").applyInArrow(add, numbers), "text-scores")
+        sums = own if sums is None else sums.unionByName(own)
     # Every row of a document brings one end, so repeated rows can be told apart from longer texts.
     by_id = sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("score", "plain", "tokens", "known", "rows")])
     return by_id.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select(
