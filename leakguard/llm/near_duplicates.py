@@ -34,6 +34,8 @@ PART_BYTES = 16 << 20
 COUNTERS = 1 << 20
 #: 64-bit words of bitmaps that are compared with each other at a time, 2 MB.
 BLOCK_WORDS = 1 << 18
+#: Bits in which the documents to compare are marked by hash.
+MARKS = 1 << 23
 
 
 def shingle_sets(part: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -337,6 +339,18 @@ def link_sets(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> list
     return links
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and a few others, found without a shuffle of the texts.
+
+    The marks are sent to all tasks, in ``MARKS / 64`` rows at most. More ids than marks let more of the others pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    marks = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("marks"))
+    found = docs.withColumn("word", word).join(F.broadcast(marks), "word")
+    return found.filter(F.col("marks").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def _linked(docs: DataFrame, tiles: DataFrame, length: int, percent: int) -> DataFrame:
     """Edges between documents from comparing the rows ``(id, tile, cluster, class, first)`` of each tile and cluster."""
 
@@ -354,7 +368,7 @@ def _linked(docs: DataFrame, tiles: DataFrame, length: int, percent: int) -> Dat
             edges += [(ids[a + i], ids[a + j]) for i, j in link_sets(sets[a:b], classes[a:b], percent)]
         return pa.table([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return docs.join(tiles, "id").groupBy("tile").applyInArrow(compare, "a long, b long")
+    return _marked(docs, tiles).join(tiles, "id").groupBy("tile").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(
@@ -398,6 +412,7 @@ def near_duplicate_classes(
     numbers = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
     tile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", "block"))
     tiles = placed.withColumn("block", F.explode(numbers)).select("id", tile.alias("tile"), "cluster", F.col("id").alias("class"), "first")
+    tiles = stored(tiles, "tiles")
     links = stored(_linked(bodies, tiles, shingle_words, percent), "links")
 
     large = placed.filter("blocks > 1")
