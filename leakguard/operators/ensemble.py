@@ -46,8 +46,8 @@ def weighted_vote(
     total = float(sum(weights))
     if total <= 0 or min(weights) < 0:
         raise ValueError("weights must be non-negative and not all zero")
-    norm = [w / total for w in weights]
-    p = sum((F.lit(w) * F.col(m) for w, m in zip(norm, members)), F.lit(0.0))
+    # Divided once, at the end, so that an exact tie stays at 0.5.
+    p = sum((F.lit(float(w)) * F.col(m) for w, m in zip(weights, members)), F.lit(0.0)) / total
     return member_table(scores, members).select(
         "run_id", "split", "row_id", "label", p.alias("p"), (p > 0.5).cast("int").alias("pred")
     )
