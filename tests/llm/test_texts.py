@@ -206,3 +206,14 @@ def test_repeated_rows_get_equal_results(docs):
     assert substrings.drop_repeated_passages(twice).filter("doc_id < 3").agg(F.sum("n_removed")).first()[0] == 0
     scores = language_model.score_texts(twice, language_model.train_katz(docs)).groupBy("doc_id").agg(F.count_distinct("score"))
     assert scores.agg(F.max("count(DISTINCT score)")).first()[0] == 1
+
+
+@pytest.mark.parametrize("size", [1, 40, 700, 9000])
+def test_bitmaps_differ_in_no_more_bits_than_sets(size):
+    rnd = np.random.default_rng(size)
+    own = rnd.integers(0, 1 << 63, size, np.uint64)
+    other = np.r_[own[size // 5 :], rnd.integers(0, 1 << 63, size, np.uint64)]
+    bounds = np.array([0, size, size + len(other)])
+    words = near_duplicates.bitmap_words(np.diff(bounds))
+    a, b = near_duplicates.folded(near_duplicates.bitmaps(np.r_[own, other], bounds, words), words)
+    assert 0 < np.bitwise_count(a ^ b).sum() <= size // 5 + size
