@@ -80,10 +80,10 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probabilities of every document under a model that learned from four fifths of them."""
+    """Log probabilities of every document under a model of all one- to three-word sequences in four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_katz(docs.filter(~held_out))
+    model = train_katz(docs.filter(~held_out), order=3, least=1)
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

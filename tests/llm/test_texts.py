@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leakguard.llm import language_model, licenses, near_duplicates, packing, pieces, quality, sharding, substrings
+from leakguard.llm import jobs, language_model, licenses, near_duplicates, packing, pieces, quality, sharding, substrings
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -159,40 +160,68 @@ def test_classes_match_all_pairs(docs, empty, tile, monkeypatch):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
-def test_katz_scores_match_the_recursion(docs, empty):
-    model = language_model.train_katz(docs, order=3)
-    texts = {i: [*WORD.findall((t or "").translate(LOWER)), ""] for i, t, _ in made_up_texts()}
-    counts = [collections.Counter(tuple(w[i : i + k]) for w in texts.values() for i in range(len(w) - k + 1)) for k in (1, 2, 3)]
+def katz_recursion(texts: list[list[str]], least: int):
+    """Token counts of ``texts`` and the probability of a word after up to two others, straight from the definition."""
+    counts = [collections.Counter(tuple(w[i : i + k]) for w in texts for i in range(len(w) - k + 1)) for k in (1, 2, 3)]
     total = sum(counts[0].values())
     off = [language_model.discounts(collections.Counter(c.values())) for c in counts]
     follows = collections.defaultdict(list)
     for c in counts[1:]:
         for gram, n in c.items():
-            if n >= 2:
+            if n >= least:
                 follows[gram[:-1]].append(gram[-1])
 
     def less(gram):
         n = counts[len(gram) - 1][gram]
         return n - off[len(gram) - 1][min(n, 6) - 1]
 
+    @functools.cache
+    def left(history):
+        own = follows.get(history, [])
+        return (1 - sum(p(w, history) for w in own)) / (1 - sum(p(w, history[1:]) for w in own)) if own else 1
+
+    @functools.cache
     def p(word, history):
         if not history:
             return less((word,)) / total if (word,) in counts[0] else 1 - sum(map(less, counts[0])) / total
-        if word in follows[history]:
+        if word in follows.get(history, []):
             return less((*history, word)) / counts[len(history) - 1][history]
-        own = follows[history]
-        left = (1 - sum(p(w, history) for w in own)) / (1 - sum(p(w, history[1:]) for w in own)) if own else 1
-        return left * p(word, history[1:])
+        return left(history) * p(word, history[1:])
+
+    return counts[0], p
+
+
+def katz_words(text: str | None) -> list[str]:
+    return [*WORD.findall((text or "").translate(LOWER)), ""]
+
 
-    assert math.isclose(sum(p(w, ("the",)) for (w,) in counts[0]) + p("never seen", ("the",)), 1)
+def katz_score(words: list[str], p) -> float:
+    return sum(math.log10(p(w, tuple(words[max(0, j - 2) : j]))) for j, w in enumerate(words))
+
+
+@pytest.mark.parametrize("least", [1, 2])
+def test_katz_scores_match_the_recursion(docs, empty, least):
+    model = language_model.train_katz(docs, order=3, least=least)
+    texts = {i: katz_words(t) for i, t, _ in made_up_texts()}
+    single, p = katz_recursion(list(texts.values()), least)
+    assert math.isclose(sum(p(w, ("the",)) for (w,) in single) + p("never seen", ("the",)), 1)
     found = by_id(language_model.score_texts(docs, model))
     for i, words in texts.items():
-        score = sum(math.log10(p(w, tuple(words[max(0, j - 2) : j]))) for j, w in enumerate(words))
         assert found[i].n_tokens == found[i].n_known == len(words)
-        assert math.isclose(found[i].score, score, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(found[i].score, katz_score(words, p), rel_tol=1e-6, abs_tol=1e-6)
     assert language_model.score_texts(empty, language_model.train_katz(empty)).count() == 0
 
 
+def test_scoring_job_knows_sequences_seen_once(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(jobs.language_model_scores(spark, str(tmp_path)))
+    texts = {i: katz_words(t) for i, t, _ in made_up_texts()}
+    _, p = katz_recursion([w for i, w in texts.items() if not found[i].held_out], least=1)
+    assert {r.held_out for r in found.values()} == {True, False}
+    for i, words in texts.items():
+        assert math.isclose(found[i].score, katz_score(words, p), rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_pieces_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = by_id(pieces.decode_pieces(pieces.encode_pieces(docs, path), path))
