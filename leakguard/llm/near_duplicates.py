@@ -201,7 +201,7 @@ def _named_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 words = bitmap_words(sizes)
                 bits = pa.array(bitmaps(hashes, bounds, words).view(np.int64))
                 maps = pa.ListArray.from_arrays(np.r_[0, np.cumsum(words)].astype(np.int32), bits)
-                needed = Bands(percent, int(sizes.max())).needed(sizes)
+                needed = Bands(percent, max(1, int(sizes.max()))).needed(sizes)  # blank texts alone have no shingle
                 columns = [batch["id"][part.first : part.last], *map(pa.array, (set_names(hashes, bounds), sizes, needed)), maps]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "name", "size", "needed", "bits"])
 

@@ -160,6 +160,12 @@ def test_classes_match_all_pairs(docs, empty, tile, monkeypatch):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_blank_texts_alone_are_classes_of_their_own(spark):
+    blank = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, " \n ", "")], SCHEMA).coalesce(1)
+    found = by_id(near_duplicates.near_duplicate_classes(blank))
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {1: (0, 1), 2: (0, 2), 3: (0, 3)}
+
+
 def katz_recursion(texts: list[list[str]], least: int):
     """Token counts of ``texts`` and the probability of a word after up to two others, straight from the definition."""
     counts = [collections.Counter(tuple(w[i : i + k]) for w in texts for i in range(len(w) - k + 1)) for k in (1, 2, 3)]
