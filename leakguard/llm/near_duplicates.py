@@ -155,7 +155,7 @@ def segment_hashes(
     Segments with fewer than two shingles say little and are left out, where
     enough others remain to find every partner. Frequent shingles are left out
     too; sets that they make up for the most part list their segments with them
-    as well, to find each other.
+    as well, to find each other. Of equal sets only the first lists its segments.
     """
     sizes = np.diff(bounds)
     if not len(hashes):
@@ -164,13 +164,15 @@ def segment_hashes(
     band, owner = bands.of(sizes), np.repeat(np.arange(len(sizes)), sizes)
     spread, values = mix(hashes ^ np.uint64(0x5DEECE66D)) >> np.uint64(32), mix(hashes + np.uint64(1))
     telling = ~frequent[counter_of(hashes)]
+    single = np.zeros(len(sizes), bool)
+    single[np.unique(set_names(hashes, bounds), return_index=True)[1]] = True
     found, sets = [], []
     for shift in (0, 1):
         tile = band - shift
         differing = np.where((tile >= 0) & (sizes > 0), bands.differing[np.maximum(tile, 0)], 0)
         wanted = differing + bands.common[np.maximum(tile, 0)]
         # Sets that can differ in nothing are linked by being equal.
-        segments = np.where(differing > 0, wanted + (wanted + 11) // 12, 0)
+        segments = np.where(single & (differing > 0), wanted + (wanted + 11) // 12, 0)
         for whole in (False, True):
             first = np.r_[0, np.cumsum(segments)]
             member = (segments[owner] > 0) & (telling | whole)

@@ -166,6 +166,15 @@ def test_blank_texts_alone_are_classes_of_their_own(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {1: (0, 1), 2: (0, 2), 3: (0, 3)}
 
 
+def test_copies_list_their_segments_once():
+    rnd = np.random.default_rng(3)
+    own, other = (np.sort(rnd.integers(0, 1 << 63, 60, np.uint64)) for _ in range(2))
+    frequent = np.zeros(near_duplicates.COUNTERS, bool)
+    found, sets = near_duplicates.segment_hashes(np.r_[own, other, own, own], np.arange(5) * 60, 85, frequent)
+    assert set(sets) == {0, 1}
+    assert set(found) == set(near_duplicates.segment_hashes(np.r_[own, other], np.arange(3) * 60, 85, frequent)[0])
+
+
 def katz_recursion(texts: list[list[str]], least: int):
     """Token counts of ``texts`` and the probability of a word after up to two others, straight from the definition."""
     counts = [collections.Counter(tuple(w[i : i + k]) for w in texts for i in range(len(w) - k + 1)) for k in (1, 2, 3)]
