@@ -38,7 +38,7 @@ CORR_THRESHOLD = 0.95
 MRMR_K = 30
 MI_NEIGHBOURS = 3
 QUANT_BITS = 24
-JITTER_BITS = 20
+JITTER_STEPS = 4096  # for each row of a feature
 EULER_GAMMA = 0.5772156649015329
 
 
@@ -332,17 +332,18 @@ def mutual_information(
     keys = list(keys)
     fk = keys + ["pos"]
     d = scaled_long.join(labels, keys + ["row_id"])
-    sd = d.groupBy(*fk).agg(F.stddev_pop("x").alias("_sd"))
-    unit = 2.0**QUANT_BITS
-    jitter = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.col("pos")), F.lit(2**JITTER_BITS)).cast("long")
-    z = F.col("x") / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
-    z = F.greatest(F.least(z, F.lit(2.0**12)), F.lit(-(2.0**12)))
+    sd = d.groupBy(*fk).agg(F.avg("x").alias("_mean"), F.stddev_pop("x").alias("_sd"), F.count("*").alias("_rows"))
+    # There are far more places than rows between two quanta, so a value may repeat in all of them.
+    places = F.col("_rows") * JITTER_STEPS
+    jitter = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.col("pos")), places)
+    z = (F.col("x") - F.col("_mean")) / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
+    quantum = F.round(z * 2.0**QUANT_BITS).cast("decimal(18,0)")
     pts = d.join(sd, fk).select(
         *keys,
         "row_id",
         "pos",
         F.col("label").cast("int").alias("label"),
-        (F.round(z * unit).cast("long") * (2**JITTER_BITS) + jitter).alias("q"),
+        (quantum * places.cast("decimal(18,0)") + jitter).cast("decimal(32,0)").alias("q"),
     )
     n_class = pts.groupBy(*fk, "label").agg(F.count("*").alias("n_c"))
     pts = pts.join(n_class, fk + ["label"]).where(F.col("n_c") > 1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leakguard.operators import prepare as pr
+from leakguard.operators import ranking
 from leakguard.plans import modeling, splits
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -91,3 +92,42 @@ def test_mrmr_rule_and_ranking_prefix(spark):
         red = np.mean([fit.abs_r[idx[p], idx[s]] for s in sel[:r]])
         assert table.loc[r, "score"] == pytest.approx(fit.mi[p] - red, abs=1e-12)
     assert fit.selected(5) == sel[:5]
+
+
+def nearest_neighbour_information(x, y, k=3):
+    """Ross's estimate from all pairs, for values without ties."""
+    apart = np.abs(x[:, None] - x[None, :])
+    radius = np.array([np.sort(apart[i, y == y[i]])[k] for i in range(len(x))])
+    within = (apart < radius[:, None]).sum(1)
+    sizes = np.array([(y == c).sum() for c in y])
+
+    def psi(n):
+        return np.mean([(1 / np.arange(1, m)).sum() - np.euler_gamma for m in np.atleast_1d(n)])
+
+    return max(0.0, psi(len(x)) + psi(k) - psi(sizes) - psi(within))
+
+
+def test_mutual_information_of_values_far_from_zero(spark):
+    rnd = np.random.default_rng(4)
+    y = rnd.integers(0, 2, 300)
+    x = rnd.normal(size=300) + 1.5 * y
+    rows = [(i, p, float(v + shift)) for p, shift in enumerate((0, 1e5)) for i, v in enumerate(x)]
+    labels = spark.createDataFrame([(i, int(c)) for i, c in enumerate(y)], "row_id long, label int")
+    found = pr.mutual_information(spark.createDataFrame(rows, "row_id long, pos int, x double"), labels).collect()
+    expected = nearest_neighbour_information(x, y)
+    assert expected > 0.1
+    assert {r.pos: r.mi for r in found} == pytest.approx({0: expected, 1: expected}, abs=1e-3)
+
+
+def test_a_value_repeated_many_times_says_nothing(spark):
+    rows = spark.range(400_000).select(F.col("id").alias("row_id"), F.lit(0).alias("pos"), F.lit(1.0).alias("x"))
+    labels = rows.select("row_id", (F.xxhash64("row_id") % 2 == 0).cast("int").alias("label"))
+    assert pr.mutual_information(rows, labels).first().mi < 0.01
+
+
+def test_running_totals_of_large_keys_take_wide_decimals(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "DIRECT_WINDOW_ROWS", 100)
+    order = (F.lit("1" + "0" * 25).cast("decimal(32,0)") * (F.col("id") % 7 - 3) + F.col("id") * 10**15).cast("decimal(35,0)")
+    rows = spark.range(1000).select(F.lit(0).alias("pos"), order.alias("key"), F.lit(1).alias("w"))
+    found = ranking.running_totals(rows, ["pos"], "key", ["w"], index="idx").orderBy("key").collect()
+    assert [(r.cum_w, r.idx) for r in found] == [(i, i) for i in range(1, 1001)]
