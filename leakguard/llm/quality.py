@@ -2,10 +2,10 @@
 
 Two histograms are taken of every text: its character classes and its most
 common words. Each is compared with language references by the Jensen-Shannon
-distance, against the language that the text's common words point to. Texts
-below a minimum length are judged by the base rules alone, since short
-histograms are noise. Everything is built from column expressions on one row,
-so a run is a single scan without a shuffle.
+distance, against the language that the text's common words point to. Short
+texts may lie further off, since a single key or address weighs more in them.
+Everything is built from column expressions on one row, so a run is a single
+scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -143,10 +143,10 @@ def quality_verdicts(
     ``n_repeat_words``, ``base_failed`` (under ``min_words`` words, or over
     ``max_repeated`` per cent of them in repeated three-word windows),
     ``class_distance``, ``word_distance`` and ``kept`` (the base rules hold and
-    the mean of the two distances is at most ``max_divergence``). Columns of
-    ``docs`` with these names are replaced. A null text counts as one without words: it
-    fails the base rules and has null distances. Repeated rows get the same
-    verdict each.
+    the mean of the two distances is at most ``max_divergence`` plus the share of
+    one word in the text). Columns of ``docs`` with these names are replaced. A
+    null text counts as one without words: it fails the base rules and has null
+    distances. Repeated rows get the same verdict each.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"]
@@ -166,5 +166,5 @@ def quality_verdicts(
     own = [c for c in docs.columns if c not in names or c == text]
     found = docs.select(*own, _let(words_of(F.col(text)), measured).alias("_found")).select(*own, "_found.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    natural = F.col("class_distance") + F.col("word_distance") <= 2 * max_divergence
+    natural = F.col("class_distance") + F.col("word_distance") <= 2 * (max_divergence + 1 / F.greatest("n_words", F.lit(1)))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(natural, F.lit(False)))

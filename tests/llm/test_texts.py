@@ -102,6 +102,9 @@ def test_quality_counts_and_verdict(spark, docs, empty):
     junk = " ".join(f"{w.upper()}!!$$" for w in prose.split())
     verdict = by_id(quality.quality_verdicts(spark.createDataFrame([(1, prose, ""), (2, junk, "")], SCHEMA)))
     assert verdict[1].kept and not verdict[2].kept
+    # A made-up key of 80 characters after a few lines of the same prose.
+    short = " ".join(prose.split()[:54]) + " " + "7Q4X" * 20
+    assert by_id(quality.quality_verdicts(spark.createDataFrame([(1, short, "")], SCHEMA)))[1].kept
 
 
 def test_licenses_find_phrases_and_versions(docs, empty):
