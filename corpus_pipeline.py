@@ -25,10 +25,17 @@ def keep_natural_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    classes = near_duplicate_classes(docs, shingle_words=5, percent=80)
-    chosen = classes.filter("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each class of near duplicates.
+
+    Different texts under one id are documents of their own, and equal ones are
+    kept once. Rows without an id are all kept and compared with nothing.
+    """
+    keyed = docs.filter("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(keyed, shingle_words=5, percent=80, key="row_key").dropDuplicates(["row_key"])
+    members = classes.join(keyed.select("row_key", "doc_id"), "row_key")
+    chosen = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    kept = keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leakguard.llm import jobs, language_model, licenses, near_duplicates, packing, pieces, quality, sharding, substrings
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -169,6 +170,13 @@ def test_blank_texts_alone_are_classes_of_their_own(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {1: (0, 1), 2: (0, 2), 3: (0, 3)}
 
 
+def test_near_duplicate_stage_keeps_rows_without_id_and_texts_that_share_one(spark):
+    texts = [t for _, t, _ in made_up_texts()[:4]]
+    rows = [(3, texts[0], ""), (5, texts[0], ""), (5, texts[1], ""), (5, texts[1], ""), (7, texts[2], ""), (None, texts[3], ""), (None, texts[0], "")]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([rows[0], rows[2], *rows[4:]])
+
+
 def test_copies_list_their_segments_once():
     rnd = np.random.default_rng(3)
     own, other = (np.sort(rnd.integers(0, 1 << 63, 60, np.uint64)) for _ in range(2))
