@@ -19,6 +19,7 @@ from leakguard.llm.neighbours import nearest_neighbours
 from leakguard.llm.packing import pack_documents
 from leakguard.llm.pieces import decode_pieces, encode_pieces
 from leakguard.llm.quality import quality_verdicts, words_of
+from leakguard.llm.repeated_lines import drop_lines, repeated_line_bitmaps
 from leakguard.llm.sharding import balanced_shards
 from leakguard.llm.substrings import drop_repeated_passages
 from leakguard.sources.tables import read_table
@@ -105,3 +106,11 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = F.array_join(words_of(F.col("text")), " ")
     return drop_repeated_passages(docs, 50).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many long lines every document loses because larger ids hold them too, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n_lines = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1).cast("long")
+    kept = drop_lines(docs.withColumn("n_lines", n_lines), repeated_line_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
