@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakguard.llm.collocations import collocations
 from leakguard.llm.conversations import maximal_conversations, render_conversations
 from leakguard.llm.language_model import score_texts, train_katz
 from leakguard.llm.licenses import scan_licenses
@@ -114,3 +115,8 @@ def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     n_lines = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1).cast("long")
     kept = drop_lines(docs.withColumn("n_lines", n_lines), repeated_line_bitmaps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best, for every language."""
+    return collocations(read_table(spark, data_dir, "documents"))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,12 +163,10 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text: s
     An earlier column ``n_dropped`` is replaced. A null text stays null.
     """
     own = [c for c in docs.columns if c != "n_dropped"]
-    marks = bitmaps.select(F.struct(*bitmaps.columns).alias("_marks"))
-    same = (F.col(key).cast("long") == F.col("_marks.id")) & (F.crc32(F.col(text).cast("binary")) == F.col("_marks.text_crc32"))
-    joined = docs.select(F.struct(*own).alias("_doc")).select("_doc", F.col(f"_doc.`{key}`").alias(key), F.col(f"_doc.`{text}`").alias(text))
-    joined = joined.join(marks, same, "left").select(
-        *[F.col(f"_doc.`{c}`").alias(c) for c in own], F.coalesce("_marks.n_dropped", F.lit(0)).alias("n_dropped"), F.col("_marks.keep").alias("_keep")
-    )
+    free = max(map(len, own)) * "_"  # makes a name longer than that of any column
+    marks = bitmaps.select(*[F.col(c).alias(free + c) for c in bitmaps.columns])
+    same = (F.col(key).cast("long") == F.col(f"{free}id")) & (F.crc32(F.col(text).cast("binary")) == F.col(f"{free}text_crc32"))
+    joined = docs.select(*own).join(marks, same, "left").select(*own, F.coalesce(f"{free}n_dropped", F.lit(0)).alias("n_dropped"), f"{free}keep")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
