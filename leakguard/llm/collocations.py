@@ -14,6 +14,7 @@ miss a shard, so all counts are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -38,11 +39,12 @@ SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
-def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, since: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, since: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Counts of the words and of all active phrases of a shard, block by block.
 
-    ``since[0]`` and ``since[1]`` tell from which step on words and pairs are frequent.
+    ``since`` holds two compressed tables: from which step on words and pairs are frequent.
     """
+    word_since, pair_since = (np.frombuffer(zlib.decompress(table), np.uint8) for table in since)
 
     def rows(n: np.ndarray, words: list[np.ndarray], lang=None, word=None) -> pa.RecordBatch:
         keys = [pa.array(w.view(np.int64)) for w in words] + [pa.nulls(len(n), pa.int64())] * (3 - len(words))
@@ -67,12 +69,12 @@ def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, since: l
                 yield rows(n, [names], batch["lang"].take(pa.array(text[first])), pa.array(words, pa.binary()).cast(pa.string()))
             piece = np.cumsum(PIECE_ENDS[part.data])[part.starts]
             together = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
-            frequent = since[0][names & np.uint64(PLACES - 1)][word]
+            frequent = word_since[names & np.uint64(PLACES - 1)][word]
             at = np.flatnonzero(together & active(frequent[:-1], frequent[1:]))
             if len(at):
                 pairs, n = np.unique(word[at] * len(names) + word[at + 1], return_counts=True)
                 yield rows(n, [names[pairs // len(names)], names[pairs % len(names)]])
-            frequent = since[1][(hashes[:-1] ^ (hashes[1:] >> np.uint64(20))) & np.uint64(PLACES - 1)]
+            frequent = pair_since[(hashes[:-1] ^ (hashes[1:] >> np.uint64(20))) & np.uint64(PLACES - 1)]
             at = np.flatnonzero(together[1:] & together[:-1] & active(frequent[:-1], frequent[1:]))
             if len(at):
                 pairs, pair = np.unique(word[at] * len(names) + word[at + 1], return_inverse=True)
@@ -112,13 +114,13 @@ def count_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "
     counts: list[DataFrame] = []
     low = PLACES - 1
     for step in range(3 * shards):
-        sent = spark.sparkContext.broadcast(since)
+        sent = spark.sparkContext.broadcast([zlib.compress(table.tobytes(), 1) for table in since])
         shard = bodies.filter(F.col("shard") == step % shards).select("lang", "seed", "body")
         found = shard.mapInArrow(
             lambda batches, step=step, sent=sent: _counted(batches, step, shards, sent.value), "a long, b long, c long, n long, lang string, word string"
         )
         counts.append(stored(found.groupBy("a", "b", "c", "lang", "word").agg(F.sum("n").alias("n")), "phrase-counts"))
-        sent.unpersist()
+        sent.destroy()
         if step < shards:
             words = _totals(counts, "b is null", "a").filter(F.col("n") >= least)
             _mark(since[0], F.col("a").bitwiseAND(low), words, step + 1)
