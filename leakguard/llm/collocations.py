@@ -20,17 +20,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakguard.llm.storage import stored
+from leakguard.llm.storage import stored, text_bytes
 from leakguard.llm.words import chunks, mix
 
 #: Shards of the corpus, each scanned up to three times.
 SHARDS = 3
 #: Places of the table that tells since when phrases count as frequent (one byte each).
-PLACES = 1 << 24
+PLACE_BITS = 24
+PLACES = 1 << PLACE_BITS
 BLOCK_BYTES = 8 << 20
+#: Text whose phrases one task adds up.
+PART_BYTES = 32 << 20
 NEVER = 255
 
 PIECE_ENDS = np.zeros(256, bool)
@@ -39,17 +43,78 @@ SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
-def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, since: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words and of all active phrases of a shard, block by block.
+def _distinct(words: list[np.ndarray], kinds: int, n: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct phrases of words numbered below ``kinds``, their counts, and which of them stands at each place."""
+    code, pairs = words[0], None
+    if len(words) == 3:
+        pairs, code = np.unique(words[0] * kinds + words[1], return_inverse=True)
+    if len(words) > 1:
+        code = code * kinds + words[-1]
+    code, which = np.unique(code, return_inverse=True)
+    first = code if len(words) == 1 else code // kinds
+    phrases = [first] if pairs is None else [pairs[first] // kinds, pairs[first] % kinds]
+    counts = np.bincount(which, n, len(code)).astype(np.int64)
+    return phrases + [code % kinds] * (len(words) > 1), counts, which
+
+
+def _place(words: list[np.ndarray]) -> np.ndarray:
+    """Place of a phrase in the table of frequent ones; parts of the counting are ranges of places."""
+    key = words[0]
+    for word in words[1:]:
+        key = mix(key ^ (word >> np.uint64(1)))
+    return (key >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+_PACKED = "size int, part long, names binary, words binary, counts binary, texts array<string>"
+_FIELDS = ["size", "part", "names", "words", "counts", "texts"]
+_KINDS = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string())]
+
+
+def _packed(part: int, words: list[np.ndarray], counts: np.ndarray, texts: pa.Array | None) -> tuple:
+    """Phrases of one part as a row: each word is named once, and phrases hold the numbers of the names."""
+    names, at = np.unique(np.concatenate(words), return_inverse=True)
+    return len(words), part, names.tobytes(), at.astype("<u4").tobytes(), counts.astype("<i8").tobytes(), texts
+
+
+def _rows(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(_KINDS)]
+
+
+def _summed(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, pa.Array | None]:
+    """Distinct phrases of a group of packed rows, with their counts, and for single words their texts."""
+    size = table["size"][0].as_py()
+    names = [np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()]
+    known, where = np.unique(np.concatenate(names), return_inverse=True)
+    ends = np.cumsum([len(x) for x in names])
+    rows = [np.frombuffer(x, "<u4").reshape(size, -1) for x in table["words"].to_pylist()]
+    words = np.concatenate([where[end - len(own) : end][row] for end, own, row in zip(ends, names, rows)], axis=1)
+    counts = np.concatenate([np.frombuffer(x, "<i8") for x in table["counts"].to_pylist()])
+    phrases, counts, which = _distinct(list(words), len(known), counts)
+    texts = None
+    if size == 1:
+        first = np.empty(len(counts), np.int64)
+        first[which] = np.arange(len(which))
+        texts = pa.concat_arrays([x.values for x in table["texts"].combine_chunks()]).take(pa.array(first))
+    return [known[p] for p in phrases], counts, texts
+
+
+def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, parts: int, since: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words and of all active phrases of a shard, packed by block and part.
 
     ``since`` holds two compressed tables: from which step on words and pairs are frequent.
     """
     word_since, pair_since = (np.frombuffer(zlib.decompress(table), np.uint8) for table in since)
 
-    def rows(n: np.ndarray, words: list[np.ndarray], lang=None, word=None) -> pa.RecordBatch:
-        keys = [pa.array(w.view(np.int64)) for w in words] + [pa.nulls(len(n), pa.int64())] * (3 - len(words))
-        texts = [pa.nulls(len(n), pa.string()) if x is None else x for x in (lang, word)]
-        return pa.RecordBatch.from_arrays([*keys, pa.array(n), *texts], ["a", "b", "c", "n", "lang", "word"])
+    def rows(phrases: list[np.ndarray], counts: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
+        part = _place(phrases) * parts >> PLACE_BITS
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        out = []
+        for a, b in zip(cuts, [*cuts[1:], len(order)]):
+            own = order[a:b]
+            own_texts = None if texts is None else texts.take(pa.array(own))
+            out.append(_packed(part[own[0]], [p[own] for p in phrases], counts[own], own_texts))
+        return pa.RecordBatch.from_arrays(_rows(out), _FIELDS)
 
     def active(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         start = np.maximum(first, second).astype(np.int64)
@@ -66,72 +131,90 @@ def _counted(batches: Iterator[pa.RecordBatch], step: int, shards: int, since: l
             if step < shards:
                 body = part.data.tobytes().lower()
                 words = [body[a:b] for a, b in zip(part.starts[first].tolist(), part.ends[first].tolist())]
-                yield rows(n, [names], batch["lang"].take(pa.array(text[first])), pa.array(words, pa.binary()).cast(pa.string()))
+                languages = batch["lang"].take(pa.array(text[first]))
+                yield rows([names], n, pc.binary_join_element_wise(languages, pa.array(words, pa.binary()).cast(pa.string()), "\t"))
             piece = np.cumsum(PIECE_ENDS[part.data])[part.starts]
             together = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
-            frequent = word_since[names & np.uint64(PLACES - 1)][word]
+            frequent = word_since[_place([names])][word]
             at = np.flatnonzero(together & active(frequent[:-1], frequent[1:]))
             if len(at):
-                pairs, n = np.unique(word[at] * len(names) + word[at + 1], return_counts=True)
-                yield rows(n, [names[pairs // len(names)], names[pairs % len(names)]])
-            frequent = pair_since[(hashes[:-1] ^ (hashes[1:] >> np.uint64(20))) & np.uint64(PLACES - 1)]
+                pairs, n, _ = _distinct([word[at], word[at + 1]], len(names))
+                yield rows([names[p] for p in pairs], n)
+            frequent = pair_since[_place([hashes[:-1], hashes[1:]])]
             at = np.flatnonzero(together[1:] & together[:-1] & active(frequent[:-1], frequent[1:]))
             if len(at):
-                pairs, pair = np.unique(word[at] * len(names) + word[at + 1], return_inverse=True)
-                triples, n = np.unique(pair * len(names) + word[at + 2], return_counts=True)
-                pair = pairs[triples // len(names)]
-                yield rows(n, [names[pair // len(names)], names[pair % len(names)], names[triples % len(names)]])
+                triples, n, _ = _distinct([word[at], word[at + 1], word[at + 2]], len(names))
+                yield rows([names[p] for p in triples], n)
 
 
-def _totals(counts: list[DataFrame], where: str, *keys: str) -> DataFrame:
-    together = reduce(DataFrame.unionByName, counts).filter(where)
-    return together.groupBy(*keys).agg(F.sum("n").alias("n"))
+def _mark(since: np.ndarray, counts: DataFrame, least: int, parts: int, step: int) -> None:
+    """Note that phrases counted ``least`` times by now are frequent from ``step`` on, unless they were earlier."""
 
+    def first_place(part: int) -> int:
+        return -(-part * PLACES // parts)
 
-def _mark(since: np.ndarray, place: Column, phrases: DataFrame, step: int) -> None:
-    """Note that ``phrases`` are frequent from ``step`` on, unless they were earlier."""
-    bits = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("bucket"))
-    bits = bits.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits"))
-    for bucket, data in bits.collect():  # at most PLACES bits in all
-        own = since[bucket << 15 : (bucket + 1) << 15]
-        marked = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little").astype(bool)[: len(own)]
+    def reached(table: pa.Table) -> pa.Table:
+        phrases, n, _ = _summed(table)
+        part = table["part"][0].as_py()
+        marks = np.zeros(first_place(part + 1) - first_place(part), bool)
+        marks[_place([p[n >= least] for p in phrases]) - first_place(part)] = True
+        return pa.table([pa.array([part]), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["part", "marks"])
+
+    marks = stored(counts.groupBy("part").applyInArrow(reached, "part long, marks binary"), "frequent-phrases")
+    for part, bits in marks.collect():  # one bit per place in all
+        own = since[first_place(part) : first_place(part + 1)]
+        marked = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
         own[marked] = np.minimum(own[marked], step)
 
 
-def count_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "text", shards: int = SHARDS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Words, pairs and triples of each language with their counts; phrases found fewer than ``least`` times are left out.
+def count_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """Words, pairs and triples of each language found at least ``least`` times.
 
-    Returns ``(lang, word, a, n)`` with every word, ``(a, b, n)`` and
-    ``(a, b, c, n)``, where ``a``, ``b`` and ``c`` are 64-bit hashes of language and word.
+    Returns ``a``, ``b``, ``c`` (64-bit hashes of language and word, null beyond
+    the phrase's end) and ``n``; for single words also ``lang`` and ``word``. A row
+    without ``a`` holds the number of all other words of a language.
     """
     spark = docs.sparkSession
     language = F.coalesce(F.col(lang), F.lit("und"))
     bodies = docs.filter(F.col(text).isNotNull()).select(
         language.alias("lang"), F.xxhash64(language).alias("seed"), F.col(text).alias("body"), F.floor(F.rand(1) * shards).cast("int").alias("shard")
     )
+    parts = min(PLACES, max(1, text_bytes(docs, text) // PART_BYTES))
     bodies = stored(bodies, "corpus-shards", partition_by="shard")
     since = [np.full(PLACES, NEVER, np.uint8) for _ in range(2)]
+
+    def add(table: pa.Table) -> pa.Table:
+        phrases, counts, texts = _summed(table)
+        return pa.table(_rows([_packed(table["part"][0].as_py(), phrases, counts, texts)]), _FIELDS)
+
     counts: list[DataFrame] = []
-    low = PLACES - 1
     for step in range(3 * shards):
         sent = spark.sparkContext.broadcast([zlib.compress(table.tobytes(), 1) for table in since])
         shard = bodies.filter(F.col("shard") == step % shards).select("lang", "seed", "body")
-        found = shard.mapInArrow(
-            lambda batches, step=step, sent=sent: _counted(batches, step, shards, sent.value), "a long, b long, c long, n long, lang string, word string"
-        )
-        counts.append(stored(found.groupBy("a", "b", "c", "lang", "word").agg(F.sum("n").alias("n")), "phrase-counts"))
+        found = shard.mapInArrow(lambda batches, step=step, sent=sent: _counted(batches, step, shards, parts, sent.value), _PACKED)
+        counts.append(stored(found.groupBy("size", "part").applyInArrow(add, _PACKED), "phrase-counts"))
         sent.destroy()
+        together = reduce(DataFrame.unionByName, counts)
         if step < shards:
-            words = _totals(counts, "b is null", "a").filter(F.col("n") >= least)
-            _mark(since[0], F.col("a").bitwiseAND(low), words, step + 1)
+            _mark(since[0], together.filter("size = 1"), least, parts, step + 1)
         if 0 < step < 2 * shards:
-            pairs = _totals(counts, "b is not null and c is null", "a", "b").filter(F.col("n") >= least)
-            _mark(since[1], F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 20)).bitwiseAND(low), pairs, step + 1)
-    return (
-        stored(_totals(counts[:shards], "b is null", "lang", "word", "a"), "words"),
-        stored(_totals(counts, "b is not null and c is null", "a", "b").filter(F.col("n") >= least), "pairs"),
-        stored(_totals(counts, "c is not null", "a", "b", "c").filter(F.col("n") >= least), "triples"),
-    )
+            _mark(since[1], together.filter("size = 2"), least, parts, step + 1)
+
+    def listed(table: pa.Table) -> pa.Table:
+        phrases, n, texts = _summed(table)
+        often = n >= least
+        out = {name: pa.array(p[often].view(np.int64)) for name, p in zip("abc", phrases)} | {"n": pa.array(n[often])}
+        if texts is not None:
+            languages = pc.replace_substring_regex(texts, "\t[^\t]*$", "")
+            out |= {"lang": languages.filter(pa.array(often)), "word": pc.replace_substring_regex(texts.filter(pa.array(often)), "^.*\t", "")}
+        out = pa.table(out)
+        if texts is not None:
+            rare = pa.table([languages.filter(pa.array(~often)), pa.array(n[~often])], ["lang", "n"]).group_by("lang").aggregate([("n", "sum")])
+            out = pa.concat_tables([out, rare.rename_columns({"n_sum": "n"})], promote_options="default")
+        return pa.table([out[f.name].cast(f.type) if f.name in out.column_names else pa.nulls(len(out), f.type) for f in schema], schema=schema)
+
+    schema = pa.schema([*[(c, pa.int64()) for c in ("a", "b", "c", "n")], ("lang", pa.string()), ("word", pa.string())])
+    return stored(together.groupBy("size", "part").applyInArrow(listed, "a long, b long, c long, n long, lang string, word string"), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = 10, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -149,9 +232,11 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, lang: str =
     language; ties go to the larger ``a``, then to the smaller phrase. A null
     language counts as ``und``; null and empty texts have no words.
     """
-    words, pairs, triples = count_phrases(docs, least, lang, text)
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = words.filter(F.col("n") >= least)
+    found = count_phrases(docs, least, lang, text)
+    sizes = found.filter("lang is not null").groupBy("lang").agg(F.sum("n").alias("n"))
+    known = found.filter("a is not null and b is null")
+    pairs = found.filter("b is not null and c is null").select("a", "b", "n")
+    triples = found.filter("c is not null").select("a", "b", "c", "n")
 
     def word(name: str) -> DataFrame:
         return known.select(F.col("a").alias(name), F.col("word").alias(f"word_{name}"), F.col("n").alias(f"n_{name}"))

@@ -163,5 +163,5 @@ def test_collocations(session, top):
 def test_a_late_phrase_is_counted_in_every_shard(spark):
     """A pair that becomes frequent in the last shard only still gets its full count."""
     docs = spark.createDataFrame([("alpha beta gamma", "en")] * 11, "text string, lang string")
-    _, pairs, triples = collocations.count_phrases(docs, 10, shards=4)
-    assert sorted(r.n for r in pairs.collect()) == [11, 11] and [r.n for r in triples.collect()] == [11]
+    found = collocations.count_phrases(docs, 10, shards=4).collect()
+    assert [r.n for r in found] == [11] * 6 and sum(r.c is not None for r in found) == 1
