@@ -32,7 +32,7 @@ SHARDS = 3
 #: Places of the table that tells since when phrases count as frequent (one byte each).
 PLACE_BITS = 24
 PLACES = 1 << PLACE_BITS
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 #: Text whose phrases one task adds up.
 PART_BYTES = 32 << 20
 NEVER = 255
