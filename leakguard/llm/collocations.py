@@ -32,9 +32,9 @@ SHARDS = 3
 #: Places of the table that tells since when phrases count as frequent (one byte each).
 PLACE_BITS = 24
 PLACES = 1 << PLACE_BITS
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 4 << 20
 #: Text whose phrases one task adds up.
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 NEVER = 255
 
 PIECE_ENDS = np.zeros(256, bool)
