@@ -34,7 +34,7 @@ PLACE_BITS = 24
 PLACES = 1 << PLACE_BITS
 BLOCK_BYTES = 4 << 20
 #: Text whose phrases one task adds up.
-PART_BYTES = 8 << 20
+PART_BYTES = 16 << 20
 NEVER = 255
 
 PIECE_ENDS = np.zeros(256, bool)
@@ -43,18 +43,28 @@ SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
-def _distinct(words: list[np.ndarray], kinds: int, n: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Distinct phrases of words numbered below ``kinds``, their counts, and which of them stands at each place."""
+def _distinct(words: list[np.ndarray], kinds: int, n: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray, np.ndarray | None]:
+    """Distinct phrases of words numbered below ``kinds``, and their counts.
+
+    Phrases with counts ``n`` of their own are added up, and the third result tells which phrase stands where.
+    """
     code, pairs = words[0], None
     if len(words) == 3:
-        pairs, code = np.unique(words[0] * kinds + words[1], return_inverse=True)
+        code = code * kinds + words[1]
+        if kinds >= 1 << 21:  # three numbers don't fit into 63 bits
+            pairs, code = np.unique(code, return_inverse=True)
     if len(words) > 1:
         code = code * kinds + words[-1]
-    code, which = np.unique(code, return_inverse=True)
-    first = code if len(words) == 1 else code // kinds
-    phrases = [first] if pairs is None else [pairs[first] // kinds, pairs[first] % kinds]
-    counts = np.bincount(which, n, len(code)).astype(np.int64)
-    return phrases + [code % kinds] * (len(words) > 1), counts, which
+    if n is None:
+        (code, counts), which = np.unique(code, return_counts=True), None
+    else:
+        code, which = np.unique(code, return_inverse=True)
+        counts = np.bincount(which, n, len(code)).astype(np.int64)
+    if len(words) == 1:
+        return [code], counts, which
+    first, last = np.divmod(code, kinds)
+    first = first if pairs is None else pairs[first]
+    return [*(np.divmod(first, kinds) if len(words) == 3 else [first]), last], counts, which
 
 
 def _place(words: list[np.ndarray]) -> np.ndarray:
