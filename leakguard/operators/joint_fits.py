@@ -14,6 +14,7 @@ list of neighbours every number of them and both ways to weight their votes.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from leakguard.operators.trees import bin_features, boosted_margins, forest_vote
 
 BLOCK_ROWS = 20_000
 LANDMARKS = 200
+REACH = 5.0
 NETWORK_STEPS = 150
 
 
@@ -62,42 +64,54 @@ class Task:
     seed: int
 
 
-def fit_linear(Z: np.ndarray, sign: np.ndarray, weight: np.ndarray, C: float, hinge: bool) -> np.ndarray:
-    """L2-regularised weights (intercept last, not regularised) for the logistic or the squared hinge loss, by Newton steps."""
+Sums = tuple[float, np.ndarray, np.ndarray]
+
+
+def linear_sums(Z: np.ndarray, sign: np.ndarray, weight: np.ndarray, w: np.ndarray, hinge: bool) -> Sums:
+    """Loss, gradient and curvature of weights ``w`` (intercept last), summed over rows: squared hinge or logistic loss."""
     Z = np.column_stack([Z, np.ones(len(Z))])
-    ridge = np.ones(Z.shape[1])
+    margin = sign * (Z @ w)
+    if hinge:
+        short = np.maximum(0, 1 - margin)
+        loss, slope, bend = short**2, -2 * short, 2.0 * (margin < 1)
+    else:
+        p = 1 / (1 + np.exp(np.clip(margin, -500, 500)))
+        loss, slope, bend = np.logaddexp(0, -margin), -p, p * (1 - p)
+    return float(weight @ loss), Z.T @ (weight * slope * sign), (Z * (weight * bend)[:, None]).T @ Z
+
+
+def newton(size: int, C: float, sums: Callable[[np.ndarray], Sums]) -> np.ndarray:
+    """Weights that minimise half their squared length (without the intercept) plus ``C`` times the summed loss."""
+    ridge = np.ones(size)
     ridge[-1] = 1e-8
-
-    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = sign * (Z @ w)
-        each = np.maximum(0, 1 - margin) ** 2 if hinge else np.logaddexp(0, -margin)
-        return 0.5 * ridge @ w**2 + C * weight @ each, margin
-
-    w = np.zeros(Z.shape[1])
-    now, margin = loss(w)
-    for _ in range(30):
-        if hinge:
-            slope, bend = -2 * np.maximum(0, 1 - margin), 2.0 * (margin < 1)
-        else:
-            p = 1 / (1 + np.exp(np.clip(margin, -500, 500)))
-            slope, bend = -p, p * (1 - p)
-        step = np.linalg.solve((Z * (C * weight * bend)[:, None]).T @ Z + np.diag(ridge), ridge * w + C * Z.T @ (weight * slope * sign))
-        size, before = 1.0, now
-        while size > 1e-6:
-            now, margin = loss(w - size * step)
-            if now <= before:
+    w, step, best = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(40):
+        loss, slope, bend = sums(w - step)
+        total = 0.5 * ridge @ (w - step) ** 2 + C * loss
+        if total > best:
+            step = step / 2
+            if np.abs(step).max() < 1e-9:
                 break
-            size /= 2
-        if size <= 1e-6:
-            break
-        w = w - size * step
-        if before - now <= 1e-7 * before:
+            continue
+        w, done, best = w - step, total > best - 1e-7 * abs(best), total
+        if done:
             break
+        step = np.linalg.solve(C * bend + np.diag(ridge), ridge * w + C * slope)
     return w
 
 
+def fit_linear(Z: np.ndarray, sign: np.ndarray, weight: np.ndarray, C: float, hinge: bool) -> np.ndarray:
+    """:func:`newton` for rows at hand."""
+    return newton(Z.shape[1] + 1, C, lambda w: linear_sums(Z, sign, weight, w, hinge))
+
+
 def landmark_features(X: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    """Coordinates whose inner products approximate the Gaussian kernel, exactly so between landmarks."""
+    """Coordinates whose inner products approximate the Gaussian kernel, exactly so between landmarks.
+
+    Values more than ``REACH`` from the centre count as ``REACH``; else one wild
+    cell would leave a row without any similar one.
+    """
+    X, landmarks = np.clip(X, -REACH, REACH), np.clip(landmarks, -REACH, REACH)
 
     def kernel(A: np.ndarray) -> np.ndarray:
         squares = (A**2).sum(1)[:, None] + (landmarks**2).sum(1) - 2 * A @ landmarks.T

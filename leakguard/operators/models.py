@@ -1,9 +1,9 @@
 """Classifiers trained on prepared feature arrays, scoring rows as ``p`` and/or ``margin``.
 
-All fits are distributed Spark jobs: MLlib for logistic regression, linear
-SVM, forests, boosted trees and the perceptron; an Arrow pandas UDF for the
-random Fourier features that approximate the RBF kernel; and a blocked exact
-nearest-neighbour search in which every task compares one block of query rows
+All fits are distributed Spark jobs: MLlib for logistic regression, bagged and
+boosted trees and the perceptron; Newton steps on features that approximate the
+RBF kernel for the support vector machine; randomised trees grown in
+blocks of rows; and a blocked exact nearest-neighbour search in which every task compares one block of query rows
 with one block of training rows, so no task ever holds a whole table.
 
 Every model takes a training frame ``row_id, label, features`` (plus ``w``
@@ -15,21 +15,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DoubleType
+
+from leakguard.operators.joint_fits import BLOCK_ROWS, LANDMARKS, landmark_features, linear_sums, newton
+from leakguard.operators.trees import CELLS, Forest, bin_features, grow_trees, single_trees
 
 MODELS = ("LR", "SVM", "RF", "ET", "GB", "KNN", "MLP")
 WEIGHTED = ("LR", "SVM", "RF", "ET")
@@ -94,60 +97,48 @@ def fit_logistic_regression(train: DataFrame, C: float = 1.0, max_iter: int = 20
     return score
 
 
-@dataclass
-class FourierMap:
-    """Random Fourier features ``sqrt(2/D) cos(Wx + b)`` approximating exp(-gamma |x - y|^2)."""
-
-    W: np.ndarray
-    b: np.ndarray
-
-    @classmethod
-    def draw(cls, dim: int, gamma: float, n_components: int = 1024, seed: int = 42) -> FourierMap:
-        rng = np.random.default_rng(seed)
-        return cls(rng.normal(0.0, math.sqrt(2 * gamma), (dim, n_components)), rng.uniform(0, 2 * math.pi, n_components))
+def _mapped(features: F.Column, kind, fn: Callable[[np.ndarray], np.ndarray]) -> F.Column:
+    """``fn`` of the stacked feature arrays of each Arrow batch."""
 
-    def column(self, features: F.Column) -> F.Column:
-        W, b = self.W, self.b
-        scale = math.sqrt(2.0 / W.shape[1])
+    @F.pandas_udf(kind)
+    def apply(x: pd.Series) -> pd.Series:
+        return pd.Series(list(fn(np.stack(x.to_numpy())))) if len(x) else pd.Series([], dtype=object)
 
-        @F.pandas_udf(ArrayType(DoubleType()))
-        def lift(x: pd.Series) -> pd.Series:
-            if len(x) == 0:
-                return pd.Series([], dtype=object)
-            X = np.stack(x.to_numpy())
-            Z = scale * np.cos(X @ W + b)
-            return pd.Series(list(Z))
+    return apply(features)
 
-        return lift(features)
 
+def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float = 0.01, seed: int = 42, landmarks: int = LANDMARKS) -> Scorer:
+    """Weighted soft-margin classifier (squared hinge loss) on features that approximate the Gaussian kernel.
 
-def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float = 0.01, seed: int = 42, max_iter: int = 200) -> Scorer:
-    """Weighted soft-margin classifier on random Fourier features (an RBF-kernel approximation).
-
-    Returns a margin only (positive means class 1); there is no probability.
+    The features are similarities to ``landmarks`` training rows, so they lie
+    where the data lies. Every Newton step is one pass over the rows, which
+    return sums only. Returns a margin (positive means class 1); there is no
+    probability.
     """
-    train = with_class_weights(train)
-    dim = len(train.select("features").first()[0])
-    fmap = FourierMap.draw(dim, gamma, seed=seed)
-    lifted = train.withColumn("features", fmap.column(F.col("features")))
-    svc = LinearSVC(
-        featuresCol=VEC,
-        labelCol="label",
-        weightCol="w",
-        regParam=1.0 / (C * _weight_sum(train)),
-        maxIter=max_iter,
-        standardization=False,
-    )
-    model = svc.fit(_vectors(lifted))
+    train = with_class_weights(train).select("row_id", "label", "w", "features").persist()
+    chosen = train.orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id").limit(landmarks).select("features").collect()
+    marks = np.array([r["features"] for r in chosen], float)
+    size = landmark_features(marks[:1], marks, gamma).shape[1] + 1
+
+    def sums(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add(batches):
+            for pdf in batches:
+                if len(pdf):
+                    Z = landmark_features(np.stack(pdf["features"].to_numpy()), marks, gamma)
+                    loss, slope, bend = linear_sums(Z, 2 * pdf["label"].to_numpy() - 1, pdf["w"].to_numpy(), w, True)
+                    yield pd.DataFrame({"i": np.arange(size + 1), "part": [*bend, slope]}).assign(loss=[0.0] * size + [loss])
+
+        parts = train.mapInPandas(add, "i int, part array<double>, loss double")
+        rows = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("part")).alias("part"), F.sum("loss").alias("loss")).orderBy("i").collect()
+        table = np.array([r["part"].toArray() for r in rows])
+        return rows[-1]["loss"], table[-1], table[:-1]
+
+    weights = newton(size, C, sums)
+    train.unpersist()
 
     def score(df: DataFrame) -> DataFrame:
-        out = model.transform(_vectors(df.withColumn("_orig", F.col("features")).withColumn("features", fmap.column(F.col("features")))))
-        return (
-            out.withColumn("margin", _positive("rawPrediction"))
-            .withColumn("p", F.lit(None).cast("double"))
-            .withColumn("features", F.col("_orig"))
-            .drop("_orig", VEC, "rawPrediction", "prediction")
-        )
+        margin = _mapped(F.col("features"), DoubleType(), lambda X: landmark_features(X, marks, gamma) @ weights[:-1] + weights[-1])
+        return df.withColumn("margin", margin).withColumn("p", F.lit(None).cast("double"))
 
     return score
 
@@ -187,24 +178,42 @@ def fit_random_forest(
 def fit_randomized_trees(
     train: DataFrame, n_trees: int = 200, max_depth: int = 8, min_leaf: int = 2, max_features: str = "sqrt", seed: int = 42
 ) -> Scorer:
-    """Class-weighted forest without bootstrap: each tree sees a seeded 80% subsample of the rows.
+    """Class-weighted forest of trees with random cuts, grown without bootstrap.
 
-    MLlib draws no random cut points, so trees are decorrelated by row
-    subsampling and per-split feature sampling instead of by random thresholds.
+    A node draws one cut for each feature that it tries and keeps the best of
+    them. Up to ``BLOCK_ROWS`` training rows, every tree sees them all; beyond,
+    rows are dealt into random blocks, each of which grows its share of the trees.
     """
-    rf = RandomForestClassifier(
-        featuresCol=VEC,
-        labelCol="label",
-        weightCol="w",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=max_features,
-        bootstrap=False,
-        subsamplingRate=0.8,
-        seed=seed,
-    )
-    return _tree_scorer(rf.fit(_vectors(with_class_weights(train))))
+    train = with_class_weights(train).select("row_id", "label", "w", "features")
+    blocks = max(1, min(n_trees, math.ceil(train.count() / BLOCK_ROWS)))
+
+    def grow(table: pa.Table) -> pa.Table:
+        table = table.sort_by("row_id")
+        block = table["block"][0].as_py()
+        X = np.stack(table["features"].to_numpy())
+        tries = {"sqrt": int(math.sqrt(X.shape[1])), "log2": int(math.log2(X.shape[1])), "all": X.shape[1]}[max_features]
+        binned, edges = bin_features(X, np.ones(len(X), bool))
+        weight, rng, out = table["w"].to_numpy(), np.random.default_rng([seed, block]), []
+        left = n_trees // blocks + (block < n_trees % blocks)
+        while left:
+            size = min(left, max(1, CELLS // (len(X) * max(1, tries))))
+            h = np.tile(weight, (size, 1))
+            out += single_trees(grow_trees(binned, h * table["label"].to_numpy(), h, rng, max_depth, min_leaf, tries, True), edges)
+            left -= size
+        return pa.Table.from_pylist([{name: tree[name].tolist() for name in names} for tree in out])
+
+    names = ["left", "right", "feat", "thr", "value", "gain"]
+    kinds = "left array<long>, right array<long>, feat array<long>, thr array<double>, value array<double>, gain array<double>"
+    dealt = train.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(blocks)))
+    found = dealt.groupBy("block").applyInArrow(grow, kinds).collect()
+    trees = [{name: np.array(row[name]) for name in names} | {"tree": i} for i, row in enumerate(found)]
+    forest = Forest(trees, len(train.first()["features"]))
+
+    def score(df: DataFrame) -> DataFrame:
+        return df.withColumn("p", _mapped(F.col("features"), DoubleType(), forest.predict)).withColumn("margin", F.lit(None).cast("double"))
+
+    score.model = forest
+    return score
 
 
 def fit_gradient_boosting(
@@ -243,6 +252,7 @@ def fit_mlp(train: DataFrame, hidden: str = "64_32", seed: int = 42, max_iter: i
 # ----- exact k nearest neighbours --------------------------------------------------------------
 
 KNN_BLOCK_ROWS = 4096
+KNN_QUERY_ROWS = 512
 
 
 def _rounded(d: np.ndarray) -> np.ndarray:
@@ -254,35 +264,40 @@ def _rounded(d: np.ndarray) -> np.ndarray:
     return out
 
 
+def _distances(Q: np.ndarray, T: np.ndarray, k: int, metric: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query and training row numbers and exact distances of all pairs that may be among the ``k`` nearest."""
+    if metric == 1:
+        far = np.zeros((len(Q), len(T)))
+        for q, t in zip(Q.T, T.T):
+            far += np.abs(q[:, None] - t)
+        slack = 0.0
+    else:
+        # Squares from inner products are fast but inexact: pairs within the rounding error stay in.
+        sizes = (Q * Q).sum(1)[:, None] + (T * T).sum(1)
+        far = sizes - 2 * Q @ T.T
+        slack = 1e-14 * (Q.shape[1] + 4) * sizes
+    limit = np.partition(far + slack, k - 1, 1)[:, k - 1]
+    q, t = np.nonzero(far - slack <= (np.maximum(limit, 0) * (1 + 1e-8))[:, None])
+    gaps = Q[q] - T[t]
+    return q, t, np.abs(gaps).sum(1) if metric == 1 else np.sqrt((gaps * gaps).sum(1))
+
+
 def _block_neighbours(k: int, metric: int):
     def run(key, train: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
         cols = ["q_row_id", "t_row_id", "t_label", "dist", "dkey"]
         if len(train) == 0 or len(query) == 0:
             return pd.DataFrame({c: [] for c in cols})
-        T = np.stack(train["features"].to_numpy())
-        Q = np.stack(query["q_features"].to_numpy())
-        if metric == 1:
-            D = np.abs(Q[:, None, :] - T[None, :, :]).sum(axis=2)
-        else:
-            sq = (Q * Q).sum(1)[:, None] + (T * T).sum(1)[None, :] - 2 * Q @ T.T
-            D = np.sqrt(np.maximum(sq, 0.0))
-        keyd = _rounded(D)
-        tid = train["row_id"].to_numpy()
-        kk = min(k, len(train))
+        T, ids, labels = np.stack(train["features"].to_numpy()), train["row_id"].to_numpy(), train["label"].to_numpy()
         out = []
-        for i in range(len(Q)):
-            order = np.lexsort((tid, keyd[i]))[:kk]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "q_row_id": query["q_row_id"].iloc[i],
-                        "t_row_id": tid[order],
-                        "t_label": train["label"].to_numpy()[order],
-                        "dist": D[i, order],
-                        "dkey": keyd[i, order],
-                    }
-                )
-            )
+        for start in range(0, len(query), KNN_QUERY_ROWS):
+            part = query.iloc[start : start + KNN_QUERY_ROWS]
+            q, t, dist = _distances(np.stack(part["q_features"].to_numpy()), T, min(k, len(T)), metric)
+            key = _rounded(dist)
+            order = np.lexsort((ids[t], key, q))
+            place = np.arange(len(order)) - np.searchsorted(q[order], q[order])
+            order = order[place < k]
+            t = t[order]
+            out.append(pd.DataFrame(dict(zip(cols, (part["q_row_id"].to_numpy()[q[order]], ids[t], labels[t], dist[order], key[order])))))
         return pd.concat(out, ignore_index=True)
 
     return run

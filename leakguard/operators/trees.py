@@ -10,8 +10,10 @@ count in any sum but move down the tree, so they are scored as it grows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.linalg import DenseVector, Vectors
 
 BINS = 32
 #: Cells (tree, row and tried feature) that are looked at together.
@@ -42,7 +44,7 @@ def grow_trees(
     for each of them instead of looking for the best. ``seen(depth, values)`` is
     called after every level with the value that each tree gives each row so far.
 
-    Returns the nodes of all trees: ``tree, left, feature, cut, value``; the right
+    Returns the nodes of all trees: ``tree, left, feature, cut, value, gain``; the right
     child follows the left one, and ``left`` is -1 in leaves.
     """
     trees, n = h.shape
@@ -61,7 +63,8 @@ def grow_trees(
         if seen:
             seen(depth, values)
         feature, cut, left = np.full(size, -1), np.zeros(size, np.int64), np.full(size, -1)
-        levels.append((owner, left, feature, cut, value))
+        gained = np.zeros(size)
+        levels.append((owner, left, feature, cut, value, gained))
         if depth == max_depth:
             break
         tried = np.argsort(rng.random((size, d)), 1)[:, :tries] if tries < d else np.broadcast_to(np.arange(d), (size, d))
@@ -87,6 +90,7 @@ def grow_trees(
         if not split.any():
             break
         feature[split], cut[split] = tried[every, which][split], drawn[every, which][split]
+        gained[split] = best[every, which][split]
         first += size
         left[split] = first + 2 * np.arange(split.sum())
         stays = split[node]
@@ -94,7 +98,46 @@ def grow_trees(
         right = binned[row, feature[node]] > cut[node]
         node = left[node] - first + right
         owner = np.repeat(owner[split], 2)
-    return dict(zip(("tree", "left", "feature", "cut", "value"), map(np.concatenate, zip(*levels))))
+    return dict(zip(("tree", "left", "feature", "cut", "value", "gain"), map(np.concatenate, zip(*levels))))
+
+
+@dataclass
+class Forest:
+    """Fitted trees as node arrays ``left, right, feat, thr, value, gain``; a row goes left where ``x <= thr``."""
+
+    trees: list[dict]
+    n_features: int
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Share of each feature in the impurity decrease, averaged over the trees."""
+        total = np.zeros(self.n_features)
+        for tree in self.trees:
+            own = np.bincount(tree["feat"][tree["left"] >= 0], tree["gain"][tree["left"] >= 0], self.n_features)
+            total += own / own.sum() if own.sum() > 0 else 0
+        return Vectors.dense(total / total.sum() if total.sum() > 0 else total)
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        """Mean value of the leaves that each row reaches."""
+        out = np.zeros(len(X))
+        for tree in self.trees:
+            node = np.zeros(len(X), np.int64)
+            while (inner := tree["left"][node] >= 0).any():
+                at = node[inner]
+                node[inner] = np.where(X[inner, tree["feat"][at]] <= tree["thr"][at], tree["left"][at], tree["right"][at])
+            out += tree["value"][node]
+        return out / len(self.trees)
+
+
+def single_trees(nodes: dict[str, np.ndarray], edges: np.ndarray) -> list[dict]:
+    """Node arrays of each tree by itself, with thresholds in place of bins."""
+    out = []
+    for own in np.split(np.argsort(nodes["tree"], kind="stable"), np.cumsum(np.bincount(nodes["tree"]))[:-1]):
+        left, feat = nodes["left"][own], nodes["feature"][own]
+        place = np.where(left >= 0, np.searchsorted(own, left), -1)
+        thr = np.where(left >= 0, edges[nodes["cut"][own], feat], 0.0)
+        out.append({"left": place, "right": np.where(left >= 0, place + 1, -1), "feat": feat, "thr": thr, "value": nodes["value"][own], "gain": nodes["gain"][own]})
+    return out
 
 
 def forest_votes(

@@ -23,12 +23,13 @@ from leakguard.operators import significance as sig
 from leakguard.operators import splitting as sp
 from leakguard.operators import tuning as tn
 from leakguard.operators.calibration import apply_platt, platt_fit
+from leakguard.operators.joint_fits import Preparation
 from leakguard.operators.prepare import fit_preparations, fold_training_sets
 from leakguard.plans.modeling import split_rows, train_fit
 from leakguard.session import scratch_path
 from leakguard.sources.results import write_csv, write_json_lines
 from leakguard.sources.store import VersionedTable
-from leakguard.sources.tables import read_table
+from leakguard.sources.tables import materialize, read_table
 
 CV_SEED_OFFSET = 10
 STABILITY_SEED_OFFSET = 30
@@ -160,16 +161,6 @@ def param_search(spark: SparkSession, data_dir: str, n_trials: int = 50, models:
     return tune_models(spark, data_dir, models=models, n_trials=n_trials)
 
 
-def quick_param_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`param_search` with a two-trial budget per model, for routine checks."""
-    return param_search(spark, data_dir, n_trials=2)
-
-
-def quick_tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`tune_models` with a two-trial budget per model, for routine checks."""
-    return tune_models(spark, data_dir, n_trials=2)
-
-
 # ----- final models ---------------------------------------------------------------------------
 
 
@@ -336,35 +327,45 @@ def nested_cv(
     n_trials: int = 5,
     seed: int = 42,
 ) -> DataFrame:
-    """Tuning-inclusive estimate: per outer grouped fold, tune on inner folds, refit the winner, score the held-out fold."""
+    """Tuning-inclusive estimate over train plus val rows.
+
+    For each outer grouped fold, all ``models`` are tuned on inner grouped folds
+    of the other rows (``n_trials`` each), the winner is refitted on these rows
+    and scores the held-out ones. One row per outer fold: ``selected_model``, its
+    inner score, and accuracy, macro-F1, balanced accuracy and the areas under
+    both curves on the held-out rows.
+    """
     rows, feats = _train_val(spark, data_dir, seed)
-    models = mdl.model_names(models)
-    groups = sp.group_table(rows)
-    k = sp.fold_count(groups, outer_folds)
-    folds = sp.stratified_group_folds(groups, k, seed + NESTED_SEED_OFFSET).select("group_id", "fold")
-    rows = rows.join(folds, "group_id").cache()
-    out = []
-    if n_trials <= 0:
-        return spark.createDataFrame([], NESTED_SCHEMA)
-    for fold in range(1, k + 1):
-        outer_train = rows.where(F.col("fold") != fold).drop("fold")
-        outer_test = rows.where(F.col("fold") == fold).drop("fold")
-        inner = tn.CrossValidation.build(outer_train, feats, inner_folds, seed + fold)
-        best = tn.param_search(inner, models, n_trials, seed, fast=True).collect()
-        winner = max(best, key=lambda r: (round(r["best_macro_f1"], 9), -models.index(r["model"])))
-        params = json.loads(winner["best_params"])
-        fit = fit_preparations(outer_train.withColumn("fit_id", F.lit("outer")), feats, seed=seed)["outer"]
-        kk = int(params.get("mrmr_k", 30))
-        scored = mdl.fit_model(winner["model"], fit.transform(outer_train, kk), params, seed)(fit.transform(outer_test, kk))
-        s = "margin" if winner["model"] == "SVM" else "p"
-        scored = scored.withColumn("_k", F.lit(1))
-        thr = 0.0 if winner["model"] == "SVM" else 0.5
-        m = ev.threshold_metrics(scored.withColumn("p", F.col(s)), ["_k"], thr).first()
-        a = ev.areas_from_ranked(ev.ranked_counts(scored, ["_k"], s), ["_k"]).first()
-        out.append(
-            (fold, winner["model"], float(winner["best_macro_f1"]), m["accuracy"], m["macro_f1"], m["balanced_accuracy"], a["roc_auc"], a["pr_auc"])
-        )
-    return spark.createDataFrame(out, NESTED_SCHEMA)
+    return nested_scores(rows, feats, mdl.model_names(models), outer_folds, inner_folds, n_trials, seed)
+
+
+def nested_scores(
+    rows: DataFrame, names: Sequence[str], models: Sequence[str], outer_folds: int, inner_folds: int, n_trials: int, seed: int
+) -> DataFrame:
+    """:func:`nested_cv` for rows ``row_id, group_id, label, features``."""
+    spark = rows.sparkSession
+    folded, k, inner = tn.nested_folds(rows, outer_folds, inner_folds, seed + NESTED_SEED_OFFSET)
+    rows = materialize(spark, folded, "nested-folds")
+    sets = {(0, o): f"0/{o}" for o in range(1, k + 1)} | {(o, i): f"{o}/{i}" for o in range(1, k + 1) for i in range(1, inner + 1)}
+    fits = fit_preparations(tn.nested_training_sets(rows, k, inner), names, max_k=tn.MAX_MRMR_K, seed=seed)
+    preparations = {key: Preparation.of(fits[name], tn.MAX_MRMR_K) for key, name in sets.items() if key[0]}
+    wanted = {(m, t) for m in models for t in range(n_trials)}
+    found = tn.trial_scores(rows, preparations, models, range(n_trials), wanted, seed, fast=True)
+
+    def judge(outer: int) -> tuple:
+        best = tn.best_trials({(m, t): f for (level, m, t), f in found.items() if level == outer})
+        model = max(best, key=lambda m: (round(best[m][0], 9), -models.index(m)))
+        params = tn.draw_params(model, best[model][1], seed, fast=True)
+        prepared = fits[f"0/{outer}"].transform(rows, params["mrmr_k"]).select("row_id", "label", "features", F.get("folds", 0).alias("fold"))
+        scored = mdl.fit_model(model, prepared.where(F.col("fold") != outer), params, seed)(prepared.where(F.col("fold") == outer))
+        score, threshold = ("margin", 0.0) if model == "SVM" else ("p", 0.5)
+        scored = scored.select("row_id", "label", F.col(score).alias("p"), F.lit(1).alias("_k")).persist()
+        m = ev.threshold_metrics(scored, ["_k"], threshold).first()
+        a = ev.areas_from_ranked(ev.ranked_counts(scored, ["_k"], "p"), ["_k"]).first()
+        scored.unpersist()
+        return outer, model, best[model][0], m["accuracy"], m["macro_f1"], m["balanced_accuracy"], a["roc_auc"], a["pr_auc"]
+
+    return spark.createDataFrame(tn._parallel([(lambda o=o: judge(o)) for o in range(1, k + 1)]), NESTED_SCHEMA)
 
 
 NESTED_SCHEMA = (
@@ -373,11 +374,6 @@ NESTED_SCHEMA = (
 )
 
 
-def quick_nested_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`nested_cv` with one trial per model of LR, KNN and RF, for routine checks."""
-    return nested_cv(spark, data_dir, models=["LR", "KNN", "RF"], n_trials=1)
-
-
 def robustness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-selection stability and a nested cross-validation, as one report table.
 
@@ -388,7 +384,7 @@ def robustness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("stability").alias("check"), F.col("feature").alias("item"), F.col("stability_percent").alias("value"),
         F.concat(F.col("selection_count").cast("string"), F.lit("/"), F.col("n_folds").cast("string")).alias("detail"),
     )
-    nested = quick_nested_cv(spark, data_dir).select(
+    nested = nested_cv(spark, data_dir).select(
         F.lit("nested_cv").alias("check"), F.col("fold").cast("string").alias("item"), F.col("outer_macro_f1").alias("value"),
         F.col("selected_model").alias("detail"),
     )
@@ -412,7 +408,7 @@ def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     write_csv(scans.dataset_summary(spark, data_dir), scratch_path(spark, "study_dataset_summary"))
     write_csv(splits.split_summary(spark, data_dir), scratch_path(spark, "study_split_summary"))
-    tuned = tune_models(spark, data_dir, n_trials=1)
+    tuned = tune_models(spark, data_dir)
     params = tn.best_params_by_model(tuned)
     tuning = {r["model"]: r["best_macro_f1"] for r in tuned.collect()}
     final = final_model_evaluation(spark, data_dir, params_by_model=params)
