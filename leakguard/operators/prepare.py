@@ -22,11 +22,11 @@ array's slot ``r`` holds the feature named at selection rank ``r``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,9 @@ MI_NEIGHBOURS = 3
 QUANT_BITS = 24
 JITTER_STEPS = 4096  # for each row of a feature
 EULER_GAMMA = 0.5772156649015329
+STAGES = ("impute", "variance", "correlation", "scale", "selection")
+#: Rows up to which one task handles all values of a feature; integers of 64 bits then hold them with their jitter.
+GROUPED_ROWS = 150_000
 
 
 def train_long(rows: DataFrame, features_col: str = "features") -> DataFrame:
@@ -429,6 +432,58 @@ def mrmr_order(fit: PreparationFit, max_k: int | None = None) -> list[tuple[int,
     return out
 
 
+def _neighbour_information(q: np.ndarray, label: np.ndarray, neighbours: int) -> float:
+    """:func:`mutual_information` of one feature given its distinct integer values."""
+    sizes = np.bincount(label, minlength=2)
+    used = sizes[label] > 1
+    q, label = q[used], label[used]
+    if not len(q):
+        return 0.0
+    digamma = np.r_[np.nan, np.cumsum(np.r_[-EULER_GAMMA, 1 / np.arange(1, len(q) + 1)])]
+    every, total = np.sort(q), 0.0
+    for own in (np.sort(q[label == c]) for c in np.unique(label)):
+        k = min(neighbours, len(own) - 1)
+        around = np.full((len(own), 2 * k), np.iinfo(np.int64).max)
+        for o in range(1, k + 1):
+            gap = own[o:] - own[:-o]
+            around[o:, 2 * o - 2], around[:-o, 2 * o - 1] = gap, gap
+        radius = np.maximum(np.partition(around, k - 1, 1)[:, k - 1], 1)
+        within = np.searchsorted(every, own + radius, "left") - np.searchsorted(every, own - radius, "right")
+        total += len(own) * (digamma[k] - digamma[len(own)]) - digamma[within].sum()
+    return max(0.0, float(digamma[len(q)] + total / len(q)))
+
+
+def feature_statistics(train_sets: DataFrame, seed: int, with_selection: bool) -> DataFrame:
+    """All statistics of single features, from one grouping of the cells by training set and feature.
+
+    For training sets of at most ``GROUPED_ROWS`` rows. Returns ``fit_id, pos,
+    n_values, median, variance, varies, q1, q2, q3, mi``.
+    """
+    hashed = F.xxhash64(F.lit(seed), "row_id", "pos").alias("jitter")
+    cells = train_sets.select("fit_id", "row_id", F.col("label").cast("int").alias("label"), F.posexplode("features").alias("pos", "x"))
+
+    def describe(table: pa.Table) -> pa.Table:
+        x, label = table["x"].to_numpy().astype(float), table["label"].to_numpy()
+        known = ~np.isnan(x)
+        row = {"fit_id": table["fit_id"][0].as_py(), "pos": table["pos"][0].as_py(), "n_values": int(known.sum())}
+        if known.any():
+            median = float(np.quantile(x[known], 0.5))
+            x = np.where(known, x, median)
+            row |= {"median": median, "variance": float(x.var()), "varies": bool(x.max() > x.min())}
+            row |= dict(zip(("q1", "q2", "q3"), map(float, np.quantile(x, (0.25, 0.5, 0.75)))))
+            if with_selection and row["varies"]:
+                scaled = (x - row["q2"]) / ((row["q3"] - row["q1"]) or 1.0)
+                places = len(x) * JITTER_STEPS
+                quantum = np.rint((scaled - scaled.mean()) / (scaled.std() or 1.0) * 2.0**QUANT_BITS).astype(np.int64)
+                row["mi"] = _neighbour_information(quantum * places + table["jitter"].to_numpy() % places, label, MI_NEIGHBOURS)
+        return pa.Table.from_pylist([row], schema)
+
+    numbers = ["median", "variance", "q1", "q2", "q3", "mi"]
+    schema = pa.schema([("fit_id", pa.string()), ("pos", pa.int32()), ("n_values", pa.int64()), ("varies", pa.bool_()), *[(c, pa.float64()) for c in numbers]])
+    kinds = "fit_id string, pos int, n_values long, varies boolean, " + ", ".join(f"{c} double" for c in numbers)
+    return cells.select("fit_id", "pos", "label", "x", hashed).groupBy("fit_id", "pos").applyInArrow(describe, kinds)
+
+
 def fit_preparations(
     train_sets: DataFrame,
     names: Sequence[str],
@@ -436,20 +491,46 @@ def fit_preparations(
     max_k: int | None = None,
     seed: int = 42,
     with_selection: bool = True,
+    upto: str = "selection",
 ) -> dict[str, PreparationFit]:
     """Fit every stage for every training set of ``fit_id, row_id, label, features`` in one pass per stage.
 
-    Only the correlation matrix is computed per fit (one distributed
-    aggregation each); everything else is keyed by ``(fit_id, pos)``.
+    ``upto`` names the last stage to fit: ``impute``, ``variance``, ``correlation``,
+    ``scale`` or ``selection``. Only the correlation matrix is computed per fit (one
+    distributed aggregation each). Up to ``GROUPED_ROWS`` rows a training set, the
+    other statistics come from one grouping by feature; beyond, from sorted
+    ranges of values, so that no task holds a whole feature. Both give the same.
     """
+    stage = STAGES.index(upto if with_selection or upto != "selection" else "scale")
     sets = train_sets.select("fit_id", "row_id", "label", "features").cache()
-    fits = fit_imputers(sets, names)
-    fit_variances(sets, fits)
-    for f, fit in fits.items():
-        fit_correlation(sets.where(F.col("fit_id") == f), fit, threshold)
-    fit_robust_scales(sets, fits)
-    if with_selection:
-        fit_mutual_informations(sets, fits, seed)
+    sizes = {r["fit_id"]: r["count"] for r in sets.groupBy("fit_id").count().collect()}
+    if sizes and max(sizes.values()) <= GROUPED_ROWS:
+        fits = {f: PreparationFit(f, list(names), [0] * len(names), [None] * len(names)) for f in sizes}
+        for r in feature_statistics(sets, seed, stage == 4).orderBy("pos").collect():
+            fit, pos = fits[r["fit_id"]], r["pos"]
+            fit.n_values[pos], fit.medians[pos] = r["n_values"], r["median"]
+            if r["n_values"] and stage >= 1:
+                fit.variances[pos] = r["variance"]
+                fit.var_kept += [pos] * r["varies"]
+                fit.quartiles[pos], fit.mi[pos] = (r["q1"], r["q2"], r["q3"]), r["mi"] or 0.0
+        if stage >= 2:
+            for f, fit in fits.items():
+                fit_correlation(sets.where(F.col("fit_id") == f), fit, threshold)
+                kept = set(fit.corr_kept)
+                fit.quartiles = {p: q for p, q in fit.quartiles.items() if p in kept}
+                fit.mi = {p: m for p, m in fit.mi.items() if p in kept}
+    else:
+        fits = fit_imputers(sets, names)
+        if stage >= 1:
+            fit_variances(sets, fits)
+        if stage >= 2:
+            for f, fit in fits.items():
+                fit_correlation(sets.where(F.col("fit_id") == f), fit, threshold)
+        if stage >= 3:
+            fit_robust_scales(sets, fits)
+        if stage >= 4:
+            fit_mutual_informations(sets, fits, seed)
+    if stage >= 4:
         for fit in fits.values():
             fit.ranking = mrmr_order(fit, max_k)
     sets.unpersist()
@@ -464,10 +545,11 @@ def fit_preparation(
     max_k: int | None = None,
     seed: int = 42,
     with_selection: bool = True,
+    upto: str = "selection",
 ) -> PreparationFit:
-    """Fit every stage on one training set (``row_id, label, features``) in the fixed order."""
+    """Fit the stages up to ``upto`` on one training set (``row_id, label, features``) in the fixed order."""
     sets = train.select("row_id", "label", "features").withColumn("fit_id", F.lit(fit_id))
-    return fit_preparations(sets, names, threshold, max_k, seed, with_selection)[fit_id]
+    return fit_preparations(sets, names, threshold, max_k, seed, with_selection, upto)[fit_id]
 
 
 def fold_training_sets(rows: DataFrame, fold_col: str = "fold", prefix: str = "fold") -> DataFrame:
@@ -477,11 +559,3 @@ def fold_training_sets(rows: DataFrame, fold_col: str = "fold", prefix: str = "f
     return rows.withColumn("_f", F.explode(others)).withColumn(
         "fit_id", F.concat(F.lit(f"{prefix}_"), F.col("_f").cast("string"))
     ).drop("_f")
-
-
-def digamma(n: int) -> float:
-    """Digamma of a positive integer (used by tests and brute-force checks)."""
-    if n <= 12:
-        return -EULER_GAMMA + sum(1.0 / j for j in range(1, n))
-    x = float(n)
-    return math.log(x) - 1 / (2 * x) - 1 / (12 * x * x) + 1 / (120 * x**4) - 1 / (252 * x**6)

@@ -22,8 +22,6 @@ from leakguard.sources.tables import read_table
 
 DEFAULT_K = 30
 
-_FITS: dict[tuple, PreparationFit] = {}
-
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
     """Samples with their holdout split: ``row_id, group_id, label, split, features``."""
@@ -35,38 +33,35 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[Data
     return rows, feats
 
 
-def train_fit(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, PreparationFit]:
-    """Split rows and the preparation fitted on their train split (fitted once per data folder and seed)."""
+def train_fit(spark: SparkSession, data_dir: str, seed: int = 42, upto: str = "selection") -> tuple[DataFrame, PreparationFit]:
+    """Split rows and the preparation fitted on their train split, as far as stage ``upto``."""
     rows, feats = split_rows(spark, data_dir, seed)
-    key = (data_dir, seed, "train")
-    if key not in _FITS:
-        _FITS[key] = fit_preparation(rows.where(F.col("split") == "train"), feats, fit_id="train", seed=seed)
-    return rows, _FITS[key]
+    return rows, fit_preparation(rows.where(F.col("split") == "train"), feats, fit_id="train", seed=seed, upto=upto)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training medians per feature position; features without a training value are dropped."""
-    return train_fit(spark, data_dir)[1].impute_table(spark)
+    return train_fit(spark, data_dir, upto="impute")[1].impute_table(spark)
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population variance of each imputed feature on train rows; constant features are not kept."""
-    return train_fit(spark, data_dir)[1].variance_table(spark)
+    return train_fit(spark, data_dir, upto="variance")[1].variance_table(spark)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute Pearson correlation of every pair of variance-kept features on imputed train rows."""
-    return train_fit(spark, data_dir)[1].correlation_table(spark)
+    return train_fit(spark, data_dir, upto="correlation")[1].correlation_table(spark)
 
 
 def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features dropped for correlation above 0.95 with any earlier feature (not greedy)."""
-    return train_fit(spark, data_dir)[1].correlation_filter_table(spark)
+    return train_fit(spark, data_dir, upto="correlation")[1].correlation_filter_table(spark)
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training quartiles and IQR of each correlation-kept feature."""
-    return train_fit(spark, data_dir)[1].robust_table(spark)
+    return train_fit(spark, data_dir, upto="scale")[1].robust_table(spark)
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:

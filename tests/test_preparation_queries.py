@@ -131,3 +131,25 @@ def test_running_totals_of_large_keys_take_wide_decimals(spark, monkeypatch):
     rows = spark.range(1000).select(F.lit(0).alias("pos"), order.alias("key"), F.lit(1).alias("w"))
     found = ranking.running_totals(rows, ["pos"], "key", ["w"], index="idx").orderBy("key").collect()
     assert [(r.cum_w, r.idx) for r in found] == [(i, i) for i in range(1, 1001)]
+
+
+def test_both_ways_to_fit_agree(spark, monkeypatch):
+    """One grouping by feature, and ranges of sorted values as for large tables."""
+    rows, feats = modeling.split_rows(spark, data_dir("sf0.001"))
+    train = rows.where(F.col("split") == "train").withColumn("features", F.slice("features", 1, 14))
+    grouped = pr.fit_preparation(train, feats[:14])
+    monkeypatch.setattr(pr, "GROUPED_ROWS", 0)
+    ranged = pr.fit_preparation(train, feats[:14])
+    assert grouped.n_values == ranged.n_values and grouped.medians == pytest.approx(ranged.medians, nan_ok=True)
+    assert grouped.corr_kept == ranged.corr_kept and grouped.selected(14) == ranged.selected(14)
+    for p in grouped.corr_kept:
+        assert grouped.quartiles[p] == pytest.approx(ranged.quartiles[p])
+        assert grouped.mi[p] == pytest.approx(ranged.mi[p], abs=1e-3)
+
+
+def test_stages_are_fitted_on_demand(spark):
+    rows = spark.createDataFrame([(i, i % 2, [float(i), 1.0, None]) for i in range(20)], "row_id long, label int, features array<double>")
+    fit = pr.fit_preparation(rows, ["a", "b", "c"], upto="impute")
+    assert (fit.n_values, fit.medians) == ([20, 20, 0], [9.5, 1.0, None])
+    assert not (fit.variances or fit.corr_kept or fit.ranking) and fit.abs_r is None
+    assert pr.fit_preparation(rows, ["a", "b", "c"], upto="scale").quartiles == {0: (4.75, 9.5, 14.25)}
