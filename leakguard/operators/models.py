@@ -1,9 +1,8 @@
 """Classifiers trained on prepared feature arrays, scoring rows as ``p`` and/or ``margin``.
 
-All fits are distributed Spark jobs: MLlib for logistic regression, bagged and
-boosted trees and the perceptron; Newton steps on features that approximate the
-RBF kernel for the support vector machine; randomised trees grown in
-blocks of rows; and a blocked exact nearest-neighbour search in which every task compares one block of query rows
+All fits are distributed Spark jobs: MLlib for logistic regression, boosted
+trees and the perceptron; Newton steps on features that approximate the
+RBF kernel for the support vector machine; forests grown in blocks of rows; and a blocked exact nearest-neighbour search in which every task compares one block of query rows
 with one block of training rows, so no task ever holds a whole table.
 
 Every model takes a training frame ``row_id, label, features`` (plus ``w``
@@ -23,7 +22,6 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -158,31 +156,12 @@ def _tree_scorer(model, margin_scale: float | None = None) -> Scorer:
     return score
 
 
-def fit_random_forest(
-    train: DataFrame, n_trees: int = 200, max_depth: int = 8, min_leaf: int = 2, max_features: str = "sqrt", seed: int = 42
-) -> Scorer:
-    """Class-weighted bagged trees; ``p`` is the mean over trees of the leaf's class-1 share."""
-    rf = RandomForestClassifier(
-        featuresCol=VEC,
-        labelCol="label",
-        weightCol="w",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=max_features,
-        seed=seed,
-    )
-    return _tree_scorer(rf.fit(_vectors(with_class_weights(train))))
-
-
-def fit_randomized_trees(
-    train: DataFrame, n_trees: int = 200, max_depth: int = 8, min_leaf: int = 2, max_features: str = "sqrt", seed: int = 42
-) -> Scorer:
-    """Class-weighted forest of trees with random cuts, grown without bootstrap.
+def _fit_forest(train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, max_features: str, seed: int, randomized: bool) -> Scorer:
+    """Class-weighted trees; ``p`` is the mean over trees of the leaf's class-1 share.
 
-    A node draws one cut for each feature that it tries and keeps the best of
-    them. Up to ``BLOCK_ROWS`` training rows, every tree sees them all; beyond,
-    rows are dealt into random blocks, each of which grows its share of the trees.
+    Up to ``BLOCK_ROWS`` training rows, every tree has them all to draw from;
+    beyond, rows are dealt into random blocks, each of which grows its share of
+    the trees.
     """
     train = with_class_weights(train).select("row_id", "label", "w", "features")
     blocks = max(1, min(n_trees, math.ceil(train.count() / BLOCK_ROWS)))
@@ -198,7 +177,9 @@ def fit_randomized_trees(
         while left:
             size = min(left, max(1, CELLS // (len(X) * max(1, tries))))
             h = np.tile(weight, (size, 1))
-            out += single_trees(grow_trees(binned, h * table["label"].to_numpy(), h, rng, max_depth, min_leaf, tries, True), edges)
+            if not randomized:
+                h *= rng.multinomial(len(X), np.full(len(X), 1 / len(X)), size)
+            out += single_trees(grow_trees(binned, h * table["label"].to_numpy(), h, rng, max_depth, min_leaf, tries, randomized), edges)
             left -= size
         return pa.Table.from_pylist([{name: tree[name].tolist() for name in names} for tree in out])
 
@@ -216,6 +197,20 @@ def fit_randomized_trees(
     return score
 
 
+def fit_random_forest(
+    train: DataFrame, n_trees: int = 200, max_depth: int = 8, min_leaf: int = 2, max_features: str = "sqrt", seed: int = 42
+) -> Scorer:
+    """Bagged trees: each sees a bootstrap sample and takes the best cut of the features that a node tries."""
+    return _fit_forest(train, n_trees, max_depth, min_leaf, max_features, seed, randomized=False)
+
+
+def fit_randomized_trees(
+    train: DataFrame, n_trees: int = 200, max_depth: int = 8, min_leaf: int = 2, max_features: str = "sqrt", seed: int = 42
+) -> Scorer:
+    """Trees without bootstrap: a node draws one cut for each feature that it tries and keeps the best of them."""
+    return _fit_forest(train, n_trees, max_depth, min_leaf, max_features, seed, randomized=True)
+
+
 def fit_gradient_boosting(
     train: DataFrame, n_trees: int = 100, learning_rate: float = 0.1, max_depth: int = 3, subsample: float = 0.8, seed: int = 42
 ) -> Scorer:
@@ -318,12 +313,12 @@ def knn_classify(
     n_query = query.count()
     bt = max(1, math.ceil(n_train / KNN_BLOCK_ROWS))
     bq = max(1, math.ceil(n_query / KNN_BLOCK_ROWS))
-    t = train.select("row_id", "label", "features", F.pmod(F.xxhash64("row_id"), F.lit(bt)).alias("tb"))
+    t = train.select("row_id", "label", "features", F.pmod(F.xxhash64("row_id"), F.lit(bt)).cast("int").alias("tb"))
     t = t.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
     q = query.select(
         F.col("row_id").alias("q_row_id"),
         F.col("features").alias("q_features"),
-        F.pmod(F.xxhash64("row_id"), F.lit(bq)).alias("qb"),
+        F.pmod(F.xxhash64("row_id"), F.lit(bq)).cast("int").alias("qb"),
     )
     q = q.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1))))
     cand = (

@@ -161,6 +161,12 @@ def param_search(spark: SparkSession, data_dir: str, n_trials: int = 50, models:
     return tune_models(spark, data_dir, models=models, n_trials=n_trials)
 
 
+def _tuned(spark: SparkSession, data_dir: str, models: Sequence[str], seed: int) -> tuple[dict[str, dict], dict[str, float]]:
+    """Best parameters and scores of a search over ``models``."""
+    found = tune_models(spark, data_dir, models, seed=seed).collect()
+    return {r["model"]: json.loads(r["best_params"]) for r in found}, {r["model"]: r["best_macro_f1"] for r in found}
+
+
 # ----- final models ---------------------------------------------------------------------------
 
 
@@ -208,7 +214,12 @@ def final_score_table(
 def final_model_evaluation(
     spark: SparkSession, data_dir: str, models: Sequence[str] | None = None, params_by_model: dict | None = None, seed: int = 42
 ) -> DataFrame:
-    """Val and test metrics of every calibrated model, the soft vote and the weight-searched vote."""
+    """Val and test metrics of every calibrated model, the soft vote and the weight-searched vote.
+
+    Without ``params_by_model``, the models are tuned first (:func:`tune_models`).
+    """
+    if params_by_model is None:
+        params_by_model, _ = _tuned(spark, data_dir, mdl.model_names(models), seed)
     scores = final_score_table(spark, data_dir, models, params_by_model, seed)
     path = scratch_path(spark, "final_scores")
     scores.write.parquet(path)
@@ -298,7 +309,12 @@ def _refit_tree(spark, data_dir, model, params_by_model, seed, splits=("train",
 def feature_importance(
     spark: SparkSession, data_dir: str, params_by_model: dict | None = None, tuning: dict | None = None, seed: int = 42
 ) -> DataFrame:
-    """Impurity importance of the selected features from the best tree ensemble refitted on train plus val."""
+    """Impurity importance of the selected features from the best-tuned tree ensemble refitted on train plus val.
+
+    Without ``tuning`` (scores by model), the tree ensembles are tuned first.
+    """
+    if tuning is None:
+        params_by_model, tuning = _tuned(spark, data_dir, TREE_MODELS, seed)
     model_name = _best_tree_model(spark, data_dir, params_by_model, seed, tuning)
     model, names, _, _, _ = _refit_tree(spark, data_dir, model_name, params_by_model, seed)
     out = spark.createDataFrame(xp.impurity_importance(model, names), "feature string, importance double").orderBy(
