@@ -94,9 +94,11 @@ def _occurrences(docs: DataFrame, window: int) -> DataFrame:
     """
     buckets = max(1, text_bytes(docs, "body") // BUCKET_BYTES)
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")
-    phrases = stored(_phrases(docs, window), "picked-phrases")
-    recurring = phrases.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    needed = phrases.join(recurring.select("phrase"), "phrase", "left_semi").select(bucket, "phrase").distinct()
+    # However common a phrase is, it has one row per bucket from here on.
+    spread = _phrases(docs, window).groupBy("phrase", bucket).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    phrases = stored(spread, "picked-phrases")
+    recurring = phrases.groupBy("phrase").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    needed = phrases.join(recurring.select("phrase"), "phrase", "left_semi").select("bucket", "phrase")
 
     def locate(documents: pa.Table, listed: pa.Table) -> pa.Table:
         import ahocorasick
