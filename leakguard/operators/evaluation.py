@@ -239,13 +239,14 @@ def pr_curve(df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p")
 
 
 def calibration_curve(
-    df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p", n_bins: int = 8
+    df: DataFrame, keys: Sequence[str] = SCORE_KEYS, score: str = "p", n_bins: int = 8, tolerance: float = 0.0
 ) -> DataFrame:
     """Mean score and positive rate per quantile bin.
 
     Edges are the inner ``1/n_bins .. (n_bins-1)/n_bins`` quantiles (linear
     interpolation); ``bin = 1 + edges strictly below the score``, so a score on
-    an edge goes to the lower bin and tied scores never split. Empty bins are absent.
+    an edge goes to the lower bin and tied scores never split. Scores up to
+    ``tolerance`` above an edge count as equal to it. Empty bins are absent.
     """
     keys = list(keys)
     counts = score_counts(df, keys, score)
@@ -255,7 +256,7 @@ def calibration_curve(
         F.transform(F.array_sort(F.collect_list(F.struct("q", "quantile"))), lambda s: s["quantile"]).alias("_edges")
     )
     s = F.col(score)
-    binned = counts.join(edges, keys).withColumn("bin", 1 + F.size(F.filter("_edges", lambda e: e < s)))
+    binned = counts.join(edges, keys).withColumn("bin", 1 + F.size(F.filter("_edges", lambda e: e < s - tolerance)))
     return binned.groupBy(*keys, F.col("bin").cast("int").alias("bin")).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("n"),
         (F.sum(s * (F.col("pos") + F.col("neg"))) / F.sum(F.col("pos") + F.col("neg"))).alias("mean_predicted"),
