@@ -1,155 +1,173 @@
-"""Katz back-off language model: training on a corpus and scoring of texts.
+"""Katz back-off language model of three-word sequences: training on a corpus and scoring of texts.
 
 The probability of a token after its history is its Good-Turing discounted
 relative frequency if the n-gram is in the model, else the back-off weight of
 the history times the probability after the shorter history. Back-off weights
 are normalised exactly over the vocabulary plus one unknown type.
 
-Written out, the recursion adds logarithms that each belong to one n-gram: what
-it gains over its back-off estimate, and its weight as a history. The model is
-therefore a table of n-grams with one number each, and a text's score is a sum
-of lookups. N-grams of a few million tokens are put together before they are
-shuffled, each named once with the places where it occurs.
+Words are numbered by falling frequency. There are few distinct frequencies
+(at most the square root of twice the corpus), so a short table of them gives
+any word's count from its number, wherever it is needed. N-grams are counted
+and looked up in parts by their middle word, where everything that a
+probability depends on lies together; frequent middle words are spread over
+several parts by the word before them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakguard.llm.storage import stored, text_bytes
-from leakguard.llm.words import chunks, range_hashes
+from leakguard.llm.words import chunks, mix
 
 #: Counts up to this one get their own Good-Turing discount.
 DISCOUNTED = 5
-#: Text whose n-grams one task gathers for counting and for scoring, in bytes.
-COUNTED_BYTES = 8 << 20
+#: Text whose n-grams lie in one part, in bytes, and tokens that are read together.
 PART_BYTES = 32 << 20
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 1_000_000
+#: Occurrences of a middle word for which it gets one part more.
+SPREAD = 2_000_000
 END = np.array([0x2545F4914F6CDD1D], np.uint64)
 
 
-@dataclass
-class KatzModel:
-    """``grams`` holds ``(size, gram, gain, plain)``: size in tokens, hash, and what an occurrence adds to the scores."""
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all lowest bytes first, then the next higher ones."""
+    values = np.ascontiguousarray(values, "<u8")
+    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    data = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return np.array([width, len(values)], "<i8").tobytes() + pa.compress(data, "zstd", asbytes=True)
 
-    grams: DataFrame
-    order: int
-    tokens: int
-    types: int
-    unknown: float
-    plain_unknown: float
 
+def _unpack(data: bytes) -> np.ndarray:
+    width, size = np.frombuffer(data[:16], "<i8").tolist()
+    out = np.zeros((size, 8), np.uint8)
+    if size:
+        out[:, :width] = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8).reshape(width, size).T
+    return out.view("<i8").ravel()
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, token hashes and text bounds of about a million tokens of whole texts; each text ends with ``END``."""
-    ids: list[np.ndarray] = []
-    tokens: list[np.ndarray] = []
-    sizes: list[np.ndarray] = []
-    for batch in batches:
-        for part in chunks(batch["body"]):
-            ids.append(batch["id"][part.first : part.last])
-            tokens.append(np.insert(part.hashes(lower=True), part.rows[1:], END[0]))
-            sizes.append(part.counts + 1)
-            if sum(map(len, tokens)) >= BLOCK_TOKENS or sum(map(len, sizes)) > 40_000:
-                yield pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(sizes)
-                ids, tokens, sizes = [], [], []
-    if ids:
-        yield pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(sizes)
 
+def _unpacked(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([_unpack(x) for x in table[column].to_pylist()] or [np.zeros(0, np.int64)])
 
-def _grams(tokens: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First tokens and hashes of the n-grams that lie in one text, sorted by hash."""
-    at = np.arange(max(0, len(tokens) - size + 1))
-    at = at[owner[at] == owner[at + size - 1]] if len(at) else at
-    hashes = range_hashes(tokens, at, at + size)
-    order = np.argsort(hashes)
-    return at[order], hashes[order]
 
+def _order(*columns: np.ndarray) -> np.ndarray:
+    """Order by the first column, then the next; columns that fit into 64 bits together are sorted as one."""
+    keys, free = [], 0
+    for column in reversed(columns):
+        bits = int(column.max()).bit_length() if len(column) else 0
+        if bits > free:
+            keys.append(column.astype(np.uint64))
+            free = 64 - bits
+        else:
+            keys[-1] = keys[-1] | column.astype(np.uint64) << np.uint64(64 - free)
+            free -= bits
+    return np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys) if keys else np.arange(len(columns[0]))
 
-def _heads(hashes: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
 
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = False
+        for column in columns:
+            new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
 
-def _code(count: int) -> str:
-    """The smallest type that numbers ``count`` things."""
-    return "<u2" if count <= 1 << 16 else "<u4"
 
+def _dealt(part: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Stable order that brings equal parts together, and ``(part, from, to)`` in that order."""
+    order = np.argsort(part.astype(np.min_scalar_type(int(part.max()) if len(part) else 0)), kind="stable")
+    first = _heads(part[order])
+    return order, list(zip(part[order[first]].tolist(), first.tolist(), [*first[1:].tolist(), len(part)]))
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """Steps between sorted hashes, by byte position: the leading bytes are nearly all zero, and compress well."""
-    return np.diff(hashes, prepend=hashes.dtype.type(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _key(*columns: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each combination of values."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = mix(key * np.uint64(3) + column.astype(np.uint64) + np.uint64(1))
+    return key
 
-def _unpacked(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
-    return np.cumsum(steps.ravel(), dtype=np.uint64)
 
+class _Table:
+    """Values by key; looks up many keys at once."""
 
-def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """Order that brings hashes together by part, and ``(part, from, to)`` in that order."""
-    part = (hashes.view(np.int64) % parts).astype(np.min_scalar_type(parts))  # 16 bits are sorted fastest
-    order = np.argsort(part, kind="stable")
-    first = _heads(part[order])
-    return order, list(zip(part[order[first]].tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)]))
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], [v[order] for v in values]
 
+    def find(self, keys: np.ndarray, *missing: float) -> list[np.ndarray]:
+        """For each column the keys' values, or ``missing`` where a key is not there."""
+        if not len(self.keys):
+            return [np.full(len(keys), m) for m in missing]
+        order = np.argsort(keys)  # neighbouring keys are found in neighbouring places
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return [np.where(known, v[at], m) for v, m in zip(self.values, missing)]
 
-def _counts(docs: DataFrame, order: int, parts: int, least: int) -> DataFrame:
-    """N-gram counts: ``(size, gram, history, shorter, count, types)``.
 
-    Rows with ``gram`` are n-grams found ``least`` times or more (single
-    tokens: all), with the hashes of their words without the last and without
-    the first. Rows without it give the number of types for each small count.
-    """
+@dataclass
+class Frequencies:
+    """Counts by word number: ``counts`` fall, and ``first`` holds the first number of each; unknown words follow."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, sizes in _blocks(batches):
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            for size in range(1, order + 1):
-                at, hashes = _grams(tokens, owner, size)
-                first = _heads(hashes)
-                place, ranges = _dealt(hashes[first], parts)
-                count = np.diff(np.r_[first, len(hashes)])[place].astype("<u4")
-                words = tokens[at[first[place], None] + np.arange(size)]
-                rows = []
-                for p, a, b in ranges:
-                    # Most words are in many n-grams, so each is named once.
-                    names, place = np.unique(words[a:b], return_inverse=True)
-                    rows.append((size, p, count[a:b].tobytes(), _packed(names), place.astype(_code(len(names))).tobytes()))
-                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 3]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["size", "part", "counts", "names", "words"]
-                )
+    counts: np.ndarray
+    first: np.ndarray
+    off: list[float]
 
-    def add(table: pa.Table) -> pa.Table:
-        size = table["size"][0].as_py()
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()]).astype(np.int64)
-        names = [_unpacked(x) for x in table["names"].to_pylist()]
-        words = np.concatenate([n[np.frombuffer(x, _code(len(n)))] for n, x in zip(names, table["words"].to_pylist())])
-        at = np.arange(0, len(words), size)
-        grams = range_hashes(words, at, at + size)
-        order = np.argsort(grams)
-        first = _heads(grams[order])
-        total = np.add.reduceat(counts[order], first)
-        small = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        keep = total >= (least if size > 1 else 1)
-        at, total = at[order[first[keep]]], total[keep]
-        names = [range_hashes(words, at + a, at + b).view(np.int64) for a, b in ((0, size), (0, size - 1), (1, size))]
-        grams = pa.table([pa.array(x) for x in (*names, total)], ["gram", "history", "shorter", "count"])
-        rest = pa.table([pa.array(np.arange(1, len(small) + 1)), pa.array(small)], ["count", "types"])
-        out = pa.concat_tables([grams, rest], promote_options="default")
-        return out.add_column(0, "size", pa.array(np.full(len(out), size, np.int32)))
-
-    dealt = docs.mapInArrow(deal, "size int, part long, counts binary, names binary, words binary")
-    kinds = "size int, gram long, history long, shorter long, count long, types long"
-    return dealt.groupBy("size", "part").applyInArrow(add, kinds)
+    @property
+    def tokens(self) -> int:
+        return int(np.sum(self.counts[:-1] * np.diff(self.first)))
+
+    @property
+    def types(self) -> int:
+        return int(self.first[-1])
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first, words, "right") - 1]
+
+    def _by_count(self, values: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return values[np.searchsorted(self.first, words, "right") - 1]
+
+    def plain(self, words: np.ndarray) -> np.ndarray:
+        """Log10 probabilities with half an occurrence added to every word and to the unknown one."""
+        return self._by_count(np.log10((self.counts + 0.5) / (self.tokens + 0.5 * (self.types + 1))), words)
+
+    def probability(self, words: np.ndarray) -> np.ndarray:
+        """Discounted relative frequencies; unknown words get what is left over."""
+        if not self.tokens:
+            return np.ones(len(words))
+        p = _less(self.counts, self.off) / self.tokens
+        left = 1 - np.sum(p[:-1] * np.diff(self.first))
+        p[-1] = max(left, 0.5 / (self.tokens + 0.5 * (self.types + 1)))
+        return self._by_count(p, words)
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        """Over how many parts the n-grams around a middle word lie."""
+        return 1 + self.count(words) // SPREAD
+
+
+@dataclass
+class KatzModel:
+    """``words`` holds names and numbers of words by part, ``grams`` the counts of longer n-grams by part."""
+
+    words: DataFrame
+    grams: DataFrame
+    parts: int
+    least: int
+    frequencies: Frequencies
+    off: dict[int, list[float]]
+
+    @property
+    def tokens(self) -> int:
+        return self.frequencies.tokens
 
 
 def discounts(types: dict[int, int]) -> list[float]:
@@ -167,64 +185,243 @@ def discounts(types: dict[int, int]) -> list[float]:
     return [*off, off[-1]]
 
 
-def _less(count: Column, off: list[float]) -> Column:
-    return count - F.get(F.array(*map(F.lit, off)), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") - 1)
+def _less(count: np.ndarray, off: list[float]) -> np.ndarray:
+    return count - np.array([0.0, *off])[np.minimum(count, DISCOUNTED + 1)]
+
+
+def _word_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """About a million tokens of whole texts a row: ids, sizes, names of the words, and each token's place among them."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids, tokens, sizes = [], [], []
+
+        def block() -> pa.RecordBatch:
+            names, place, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            order = np.argsort(-count)  # small places for frequent words take less room
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            texts = pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids))
+            data = [_pack(np.concatenate(sizes)), names[order].tobytes(), _pack(count[order]), _pack(rank[place])]
+            columns = [pa.array([number], pa.int64()), texts, *[pa.array([x], pa.binary()) for x in data]]
+            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "sizes", "names", "counts", "places"])
+
+        for batch in batches:
+            for part in chunks(batch["body"]):
+                ids.append(batch["id"][part.first : part.last])
+                tokens.append(np.insert(part.hashes(lower=True), part.rows[1:], END[0]))
+                sizes.append(part.counts + 1)
+                if sum(map(len, tokens)) >= BLOCK_TOKENS:
+                    yield block()
+                    number += 1
+                    ids, tokens, sizes = [], [], []
+        if tokens:
+            yield block()
+
+    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
+    kinds = "block long, ids array<long>, sizes binary, names binary, counts binary, places binary"
+    return stored(bodies.mapInArrow(read, kinds), "word-blocks")
+
+
+def _names_by_part(blocks: DataFrame, parts: int) -> DataFrame:
+    """Names and counts of every block's words, by the part of the vocabulary that they belong to."""
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, names, counts in zip(*[batch[c].to_pylist() for c in ("block", "names", "counts")]):
+                names, counts = np.frombuffer(names, np.uint64), _unpack(counts)
+                order, ranges = _dealt(names % np.uint64(parts))
+                rows = [(p, block, names[order[a:b]].tobytes(), _pack(counts[order[a:b]])) for p, a, b in ranges]
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "block", "names", "counts"])
+
+    return blocks.select("block", "names", "counts").mapInArrow(deal, "part int, block long, names binary, counts binary")
+
+
+def _vocabulary(blocks: DataFrame, parts: int) -> tuple[DataFrame, Frequencies]:
+    """All words numbered by falling count, ``(part, names, numbers)``, and their counts."""
+
+    def total(table: pa.Table) -> pa.Table:
+        names = np.concatenate([np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()])
+        order = np.argsort(names)
+        first = _heads(names[order])
+        counts = np.add.reduceat(_unpacked(table, "counts")[order], first)
+        kinds, sizes = np.unique(counts, return_counts=True)
+        columns = [[table["part"][0].as_py()], [names[order[first]].tobytes()], [_pack(counts)], [kinds], [sizes]]
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "names", "counts", "kinds", "sizes"])
+
+    kinds = "part int, names binary, counts binary, kinds array<long>, sizes array<long>"
+    counted = stored(_names_by_part(blocks, parts).groupBy("part").applyInArrow(total, kinds), "word-counts")
+    sizes = counted.select("part", F.inline(F.arrays_zip("kinds", "sizes"))).toDF("part", "count", "size")
+    found = sorted(map(tuple, sizes.groupBy("count").agg(F.sum("size")).collect()), reverse=True)
+    counts = np.array([c for c, _ in found] + [0], np.int64)
+    first = np.cumsum([0] + [n for _, n in found])
+    frequencies = Frequencies(counts, first, discounts(dict(found)))
+    earlier = Window.partitionBy("count").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    starts = starts.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("count", "start"))).alias("starts"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = []
+            for i in range(len(batch)):
+                own = _unpack(batch["counts"][i].as_py())
+                order = np.argsort(own, kind="stable")
+                head = _heads(own[order])
+                start = batch["starts"][i].values.field("start").to_numpy() + first[np.searchsorted(-counts, -own[order[head]])]
+                out = np.empty(len(own), np.int64)
+                out[order] = np.arange(len(own)) + np.repeat(start - head, np.diff(np.r_[head, len(own)]))
+                numbers.append(_pack(out))
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["names"], pa.array(numbers, pa.binary())], ["part", "names", "numbers"])
+
+    listed = counted.select("part", "names", "counts").join(starts, "part").select("part", "names", "counts", "starts")
+    return stored(listed.mapInArrow(number, "part int, names binary, numbers binary"), "vocabulary"), frequencies
+
+
+def _each_block(blocks: DataFrame, words: DataFrame, parts: int, unknown: int, work: Callable, kinds: str) -> DataFrame:
+    """``work(block, ids, sizes, numbers of all tokens)`` for every block; words not in ``words`` have the number ``unknown``."""
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        names = np.concatenate([np.frombuffer(x, np.uint64) for x in known["names"].to_pylist()] or [np.zeros(0, np.uint64)])
+        table = _Table(names, _unpacked(known, "numbers"))
+        numbers = [_pack(table.find(np.frombuffer(x, np.uint64), unknown)[0]) for x in asked["names"].to_pylist()]
+        return pa.table([asked["part"], asked["block"], pa.array(numbers, pa.binary())], ["part", "block", "numbers"])
+
+    asked = _names_by_part(blocks, parts).drop("counts").groupBy("part")
+    answers = asked.cogroup(words.groupBy("part")).applyInArrow(answer, "part int, block long, numbers binary")
+
+    def read(own: pa.Table, answers: pa.Table) -> pa.Table:
+        names = np.frombuffer(own["names"][0].as_py(), np.uint64)
+        order, _ = _dealt(names % np.uint64(parts))
+        numbers = np.empty(len(names), np.int64)
+        numbers[order] = _unpacked(answers.sort_by("part"), "numbers")
+        tokens = numbers[_unpack(own["places"][0].as_py())]
+        return work(own["block"][0].as_py(), own["ids"][0].values, _unpack(own["sizes"][0].as_py()), tokens)
+
+    return blocks.drop("counts").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, kinds)
+
+
+def _part(middle: np.ndarray, share: np.ndarray, parts: int) -> np.ndarray:
+    return (_key(middle, share) % np.uint64(parts)).astype(np.int64)
 
-def train_katz(docs: DataFrame, order: int = 2, least: int = 2, text: str = "text") -> KatzModel:
-    """Learn a model of ``order`` from all texts of ``docs``.
+
+def _counted(middle: np.ndarray, before: np.ndarray, last: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Distinct n-grams in order, with the sums of their counts."""
+    order = _order(middle, before, last)
+    middle, before, last = middle[order], before[order], last[order]
+    first = _heads(middle, before, last)
+    return [middle[first], before[first], last[first], np.add.reduceat(counts[order], first) if len(first) else counts]
+
+
+_GRAMS = ["size", "part", "middle", "before", "last", "counts"]
+
+
+def _gram_rows(size: int, part: np.ndarray, columns: list[np.ndarray]) -> list[tuple]:
+    order, ranges = _dealt(part)
+    middle, *rest = [c[order] for c in columns]
+    return [(size, p, _pack(np.diff(middle[a:b], prepend=0)), *[_pack(c[a:b]) for c in rest]) for p, a, b in ranges]
+
+
+def _gram_table(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], _GRAMS)
+
+
+def _read_grams(table: pa.Table) -> list[np.ndarray]:
+    middle = [np.cumsum(_unpack(x)) for x in table["middle"].to_pylist()]
+    return [np.concatenate(middle or [np.zeros(0, np.int64)]), *[_unpacked(table, c) for c in _GRAMS[3:]]]
+
+
+def train_katz(docs: DataFrame, least: int = 1, text: str = "text") -> KatzModel:
+    """Learn a model of one- to three-word sequences from all texts of ``docs``.
 
     Tokens are lower-case (A-Z) runs of non-white characters and one end per
     text. N-grams of two tokens or more that occur fewer than ``least`` times
-    are left to the back-off, as Katz did with those seen once; every
-    occurrence still counts in the totals and the Good-Turing estimate. A null
-    text counts as empty; an empty table gives a model that knows no token.
+    are left to the back-off; every occurrence still counts in the totals and
+    the Good-Turing estimate. A null text counts as empty; an empty table gives
+    a model that knows no token.
     """
-    bodies = docs.select(F.lit(0).cast("long").alias("id"), F.col(text).alias("body"))
-    parts = max(1, text_bytes(bodies, "body") // COUNTED_BYTES)
-    counts = stored(_counts(bodies, order, parts, least), "ngram-counts")
-    small = counts.filter("gram is null").groupBy("size", "count").agg(F.sum("types")).collect()
-    off = {k: discounts({r[1]: r[2] for r in small if r[0] == k}) for k in range(1, order + 1)}
-    grams = counts.filter("gram is not null").drop("types")
-
-    single = grams.filter("size = 1").select("gram", "count")
-    total = single.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(_less(F.col("count"), off[1])), F.lit(0.0)))
-    tokens, types, mass = total.first()
-    smooth = tokens + 0.5 * (types + 1)
-    # Each level: n-grams with their probability after the history, and all that an occurrence adds.
-    level = single.select(
-        "gram", "count", (_less(F.col("count"), off[1]) / tokens).alias("p"), F.log10((F.col("count") + 0.5) / smooth).alias("plain")
-    ).withColumn("gain", F.log10("p"))
-    known = []
-    for size in range(2, order + 1):
-        longer = grams.filter(F.col("size") == size).drop("size")
-        histories = level.select(F.col("gram").alias("history"), F.col("count").alias("seen"))
-        lower = level.select(F.col("gram").alias("shorter"), F.col("p").alias("backed"))
-        longer = longer.join(histories, "history").join(lower, "shorter")
-        p = (_less(F.col("count"), off[size]) / F.col("seen")).alias("p")
-        longer = stored(longer.select("gram", "history", "count", "backed", p), "ngram-probabilities")
-        # What the history's own n-grams leave over, shared out by the shorter history's estimates.
-        left = (1 - F.sum("p")) / (1 - F.sum("backed"))
-        backoff = stored(longer.groupBy("history").agg(F.log10(left).alias("backoff")), "backoff-weights")
-        level = level.join(backoff.withColumnRenamed("history", "gram"), "gram", "left").withColumn(
-            "gain", F.col("gain") + F.coalesce("backoff", F.lit(0.0))
-        )
-        known.append(level.select(F.lit(size - 1).alias("size"), "gram", "gain", "plain"))
-        level = longer.join(backoff, "history").select(
-            "gram", "count", "p", F.lit(0.0).alias("plain"), (F.log10("p") - F.log10("backed") - F.col("backoff")).alias("gain")
-        )
-    known.append(level.select(F.lit(order).alias("size"), "gram", "gain", "plain"))
-    table = known[0]
-    for more in known[1:]:
-        table = table.unionByName(more)
-    return KatzModel(
-        stored(table, "katz-model", partition_by="size"),
-        order,
-        tokens,
-        types,
-        float(np.log10(max(1 - mass / tokens, 0.5 / smooth))) if tokens else 0.0,
-        float(np.log10(0.5 / smooth)),
-    )
+    parts = max(1, text_bytes(docs, text) // PART_BYTES)
+    blocks = _word_blocks(docs.withColumn("_none", F.lit(0)), "_none", text)
+    words, frequencies = _vocabulary(blocks, parts)
+
+    def deal(block: int, ids: pa.Array, sizes: np.ndarray, tokens: np.ndarray) -> pa.Table:
+        first = np.zeros(len(tokens), bool)
+        first[np.cumsum(sizes) - sizes] = True
+        at = np.flatnonzero(~first)
+        pairs = _counted(tokens[at - 1], np.zeros(len(at), np.int64), tokens[at], np.ones(len(at), np.int64))
+        at = at[~first[at - 1]]
+        triples = _counted(tokens[at - 1], tokens[at - 2], tokens[at], np.ones(len(at), np.int64))
+        rows = []
+        for size, grams, by in ((2, pairs, pairs[2]), (3, triples, triples[1])):
+            rows += _gram_rows(size, _part(grams[0], by % frequencies.spread(grams[0]), parts), grams)
+        return _gram_table(rows)
+
+    def add(table: pa.Table) -> pa.Table:
+        size, part = table["size"][0].as_py(), table["part"][0].as_py()
+        grams = _counted(*_read_grams(table))
+        small = np.bincount(np.minimum(grams[3], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+        if size == 3:
+            rows = _gram_rows(size, np.full(len(grams[0]), part), grams)
+        else:
+            # Every part that shares a middle word gets all words after it.
+            spread, rows = frequencies.spread(grams[0]), []
+            for share in range(int(spread.max())):
+                own = [c[spread > share] for c in grams]
+                rows += _gram_rows(size, _part(own[0], np.full(len(own[0]), share), parts), own)
+        kinds = pa.list_(pa.int64())
+        return _gram_table(rows).append_column("small", pa.array([small, *[None] * (len(rows) - 1)], kinds))
+
+    kinds = "size int, part int, middle binary, before binary, last binary, counts binary"
+    dealt = _each_block(blocks, words, parts, frequencies.types, deal, kinds)
+    grams = stored(dealt.groupBy("size", "part").applyInArrow(add, f"{kinds}, small array<long>"), "katz-counts")
+    small = grams.select("size", F.posexplode("small")).groupBy("size", "pos").agg(F.sum("col")).collect()
+    off = {size: discounts({r[1] + 1: r[2] for r in small if r[0] == size}) for size in (2, 3)}
+    return KatzModel(words, grams.drop("small"), parts, least, frequencies, off)
+
+
+class _Lookup:
+    """Probabilities after one or two words, from the counts of one part."""
+
+    def __init__(self, grams: pa.Table, model: dict):
+        self.frequencies, least, off = model["frequencies"], model["least"], model["off"]
+        size = grams["size"].to_numpy()
+        middle, _, last, count = _read_grams(grams.filter(pa.array(size == 2)))
+        known = count >= least
+        middle, last, count = middle[known], last[known], count[known]
+        p = _less(count, off[2]) / self.frequencies.count(middle)
+        self.pairs = _Table(_key(middle, last), p)
+        self.after_one = self._left([middle], p, self.frequencies.probability(last))
+
+        middle, before, last, count = _read_grams(grams.filter(pa.array(size == 3)))
+        first = _heads(middle, before)
+        seen = np.repeat(np.add.reduceat(count, first), np.diff(np.r_[first, len(count)])) if len(first) else count
+        known = count >= least
+        middle, before, last, count, seen = (x[known] for x in (middle, before, last, count, seen))
+        p = _less(count, off[3]) / seen
+        self.triples = _Table(_key(middle, before, last), p)
+        self.after_two = self._left([middle, before], p, self.pairs.find(_key(middle, last), 0.0)[0])
+
+    def _left(self, history: list[np.ndarray], p: np.ndarray, backed: np.ndarray) -> _Table:
+        """Back-off weights: what a history's own n-grams leave over, shared out by the shorter history's estimates."""
+        if not len(p):
+            return _Table(np.zeros(0, np.uint64), p)
+        order = _order(*history)
+        history = [h[order] for h in history]
+        first = _heads(*history)
+        left, share = (1 - np.add.reduceat(x[order], first) for x in (p, backed))
+        return _Table(_key(*[h[first] for h in history]), left / share)
+
+    def probability(self, middle: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        (p,) = self.triples.find(_key(middle, before, last), 0.0)
+        rest = np.flatnonzero(p == 0)
+        middle, before, last = middle[rest], before[rest], last[rest]
+        (lower,) = self.pairs.find(_key(middle, last), 0.0)
+        new = np.flatnonzero(lower == 0)
+        lower[new] = self.after_one.find(_key(middle[new]), 1.0)[0] * self.frequencies.probability(last[new])
+        p[rest] = self.after_two.find(_key(middle, before), 1.0)[0] * lower
+        return p
 
 
 def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,90 +430,74 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
     Returns ``key``, ``n_tokens`` (words and the end), ``n_known`` (of those,
     found in training), ``plain_score`` (from single-token counts with half an
     occurrence added to each) and ``score`` (the model's). A null text counts
-    as empty and has its end alone. ``key`` must be an integer that identifies
-    a document; repeated rows get the same scores each. Other columns of
+    as empty and has its end alone. ``key`` must be an integer or null; each
+    row is scored by its own text, also where ids repeat. Other columns of
     ``docs`` are ignored.
     """
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    parts = max(1, text_bytes(bodies, "body") // PART_BYTES)
-    order, unknown, plain_unknown = model.order, model.unknown, model.plain_unknown
-    end = range_hashes(END, np.array([0]), np.array([1]))[0]
-
-    def deal(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, (ids, tokens, sizes) in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            at, hashes = _grams(tokens, owner, size)
-            first = _heads(hashes)
-            place, ranges = _dealt(hashes[first], parts)
-            count = np.diff(np.r_[first, len(hashes)])[place]
-            names = hashes[first[place]]
-            # The places of one n-gram follow each other, in the order of the n-grams.
-            ends = np.cumsum(count)
-            texts = owner[at][np.repeat(first[place] - (ends - count), count) + np.arange(len(at))]
-            rows = []
-            for p, a, b in ranges:
-                used, where = np.unique(texts[ends[a] - count[a] : ends[b - 1]], return_inverse=True)
-                places = [count[a:b].astype("<u4").tobytes(), where.astype(_code(len(used))).tobytes()]
-                rows.append((size, p, _packed(names[a:b]), *places, ids.take(pa.array(used)), block))
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                ["size", "part", "grams", "counts", "texts", "ids", "block"],
-            )
+    frequencies, parts = model.frequencies, model.parts
+    unknown = frequencies.types
+    state = {"frequencies": frequencies, "least": model.least, "off": model.off}
+    sums = [("ids", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("plain", pa.float64()), ("score", pa.float64())]
+    own = ", ".join(f"{c} array<{'long' if k == pa.int64() else 'double'}>" for c, k in sums)
+
+    def deal(block: int, ids: pa.Array, sizes: np.ndarray, tokens: np.ndarray) -> pa.Table:
+        """What single tokens tell, in one row, and the places to look up in every part."""
+        starts = np.cumsum(sizes) - sizes
+        first = np.zeros(len(tokens), bool)
+        first[starts] = True
+        before = np.r_[0, tokens[:-1]]
+        alone = first | (before == unknown)
+        single = np.where(alone, np.log10(frequencies.probability(tokens)), 0.0)
+        totals = [np.add.reduceat(x, starts) for x in ((tokens != unknown).astype(np.int64), frequencies.plain(tokens), single)]
+        at = np.flatnonzero(~alone)
+        # The word before the second word of a text is one that no n-gram has.
+        earlier = np.where(first[at - 1], unknown + 1, tokens[at - 2])
+        middle, texts = tokens[at - 1], np.repeat(np.arange(len(sizes)), sizes)[at]
+        order, ranges = _dealt(_part(middle, earlier % frequencies.spread(middle), parts))
+        columns = [c[order] for c in (middle, earlier, tokens[at], texts)]
+        rows = [(p, *[_pack(c[a:b]) for c in columns[:3]], _pack(np.diff(columns[3][a:b], prepend=0))) for p, a, b in ranges]
+        rows.append((-1 - block % parts, *[None] * 4))
+        kinds = [pa.int64(), *[pa.binary()] * 4]
+        listed = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
+        single = [pa.array([None] * (len(rows) - 1) + [x], pa.list_(k)) for x, (_, k) in zip((ids, sizes, *totals), sums)]
+        names = ["block", "part", "middle", "before", "last", "texts", *[c for c, _ in sums]]
+        return pa.table([pa.array([block] * len(rows), pa.int64()), *listed, *single], names)
 
     def look_up(listed: pa.Table, grams: pa.Table) -> pa.Table:
-        grams = grams.sort_by("gram")
-        table, gain, plain = (grams[c].to_numpy() for c in ("gram", "gain", "plain"))
-        out = []
-        for row in listed.to_batches(max_chunksize=1):
-            single = row["size"][0].as_py() == 1
-            names = _unpacked(row["grams"][0].as_buffer()).view(np.int64)
-            count = np.frombuffer(row["counts"][0].as_buffer(), "<u4")
-            texts = np.frombuffer(row["texts"][0].as_buffer(), _code(len(row["ids"][0])))
-            at = np.searchsorted(table, names)
-            at[at == len(table)] = 0
-            known = table[at] == names if len(table) else np.zeros(len(names), bool)
-
-            def total(values: np.ndarray) -> np.ndarray:
-                return np.bincount(texts, np.repeat(values, count))
-
-            def value(of: np.ndarray, missing: float) -> np.ndarray:
-                return np.where(known, of[at], missing) if len(table) else np.full(len(names), missing)
-
-            sums = [total(value(gain, unknown if single else 0.0))]
-            if single:
-                ones = [np.ones(len(names)), known, names.view(np.uint64) == end]
-                sums += [total(value(plain, plain_unknown)), *(total(x).astype(np.int64) for x in ones)]
-            else:
-                sums += [np.zeros(len(sums[0])), *[np.zeros(len(sums[0]), np.int64)] * 3]
-            out.append((row["block"][0].as_py(), row["ids"][0].values, *sums))
-        lists = [pa.array([r[0] for r in out], pa.int64())]
-        return pa.table(lists + [pa.array([r[i + 1] for r in out], pa.list_(kind)) for i, (_, kind) in enumerate(kinds)], ["block", *dict(kinds)])
+        """Sums of log probabilities by text, with the texts' numbers in their block."""
+        if listed.num_rows and listed["part"][0].as_py() < 0:
+            return listed.select(["block", "texts", *[c for c, _ in sums]])
+        lookup = _Lookup(grams, state) if listed.num_rows else None
+        texts, scores = [], []
+        for row in listed.select(["middle", "before", "last", "texts"]).to_batches(max_chunksize=1):
+            middle, before, last, steps = (_unpack(c[0].as_py()) for c in row.columns)
+            which = np.cumsum(steps)
+            head = _heads(which)
+            texts.append(_pack(np.diff(which[head], prepend=0)))
+            scores.append(np.add.reduceat(np.log10(lookup.probability(middle, before, last)), head))
+        empty = [pa.nulls(len(texts), pa.list_(k)) for _, k in sums[:-1]]
+        columns = [listed["block"], pa.array(texts, pa.binary()), *empty, pa.array(scores, pa.list_(pa.float64()))]
+        return pa.table(columns, ["block", "texts", *[c for c, _ in sums]])
 
     def add(table: pa.Table) -> pa.Table:
-        """Sums of a block's texts over all parts."""
-        ids, which = np.unique(table["id"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-        sums = [np.bincount(which, table[c].combine_chunks().flatten().to_numpy()) for c, _ in kinds[1:]]
-        return pa.table([pa.array(x).cast(kind) for x, (_, kind) in zip((ids, *sums), kinds)], list(dict(kinds)))
-
-    kinds = [("id", pa.int64()), ("score", pa.float64()), ("plain", pa.float64()), *[(c, pa.int64()) for c in ("tokens", "known", "rows")]]
-    listed = "size int, part long, grams binary, counts binary, texts binary, ids array<long>, block long"
-    table = model.grams.withColumn("part", F.pmod("gram", F.lit(parts)))
-    arrays = "score array<double>, plain array<double>, tokens array<long>, known array<long>, rows array<long>"
-    numbers = "id long, score double, plain double, tokens long, known long, rows long"
-    sums = None
-    for size in range(1, order + 1):  # one after another, so that the disk holds one size's places at a time
-        places = bodies.mapInArrow(partial(deal, size), listed).groupBy("size", "part")
-        grams = table.filter(F.col("size") == size).groupBy("size", "part")
-        found = places.cogroup(grams).applyInArrow(look_up, f"block long, id array<long>, {arrays}")
-        own = stored(found.groupBy("block").applyInArrow(add, numbers), "text-scores")
-        sums = own if sums is None else sums.unionByName(own)
-    # Every row of a document brings one end, so repeated rows can be told apart from longer texts.
-    by_id = sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("score", "plain", "tokens", "known", "rows")])
-    return by_id.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select(
-        F.col("id").cast(docs.schema[key].dataType).alias(key),
-        F.expr("tokens div rows").alias("n_tokens"),
-        F.expr("known div rows").alias("n_known"),
-        (F.col("plain") / F.col("rows")).alias("plain_score"),
-        (F.col("score") / F.col("rows")).alias("score"),
+        """The sums of a block's texts over all parts."""
+        single = table.filter(table["ids"].is_valid())
+        columns = [single[c].combine_chunks().flatten() for c, _ in sums]
+        score = columns[-1].to_numpy().copy()
+        for row in table.filter(table["ids"].is_null()).select(["texts", "score"]).to_batches(max_chunksize=1):
+            score[np.cumsum(_unpack(row["texts"][0].as_py()))] += row["score"][0].values.to_numpy()
+        return pa.table([*columns[:-1], pa.array(score)], [c for c, _ in sums])
+
+    blocks = _word_blocks(docs, key, text)
+    listed = f"block long, part long, middle binary, before binary, last binary, texts binary, {own}"
+    places = _each_block(blocks, model.words, parts, unknown, deal, listed)
+    grams = model.grams.withColumn("part", F.col("part").cast("long"))
+    found = places.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(look_up, f"block long, texts binary, {own}")
+    scores = stored(found.groupBy("block").applyInArrow(add, "ids long, tokens long, known long, plain double, score double"), "text-scores")
+    return scores.select(
+        F.col("ids").cast(docs.schema[key].dataType).alias(key),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.col("plain").alias("plain_score"),
+        "score",
     )

@@ -227,7 +227,7 @@ def katz_score(words: list[str], p) -> float:
 
 @pytest.mark.parametrize("least", [1, 2])
 def test_katz_scores_match_the_recursion(docs, empty, least):
-    model = language_model.train_katz(docs, order=3, least=least)
+    model = language_model.train_katz(docs, least=least)
     texts = {i: katz_words(t) for i, t, _ in made_up_texts()}
     single, p = katz_recursion(list(texts.values()), least)
     assert math.isclose(sum(p(w, ("the",)) for (w,) in single) + p("never seen", ("the",)), 1)
