@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leakguard.llm.collocations import collocations
 from leakguard.llm.conversations import maximal_conversations, render_conversations
-from leakguard.llm.language_model import score_texts, train_katz
+from leakguard.llm.language_model import train_and_score
 from leakguard.llm.licenses import scan_licenses
 from leakguard.llm.near_duplicates import near_duplicate_classes
 from leakguard.llm.neighbours import nearest_neighbours
@@ -85,8 +85,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document under a model of all one- to three-word sequences in four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_katz(docs.filter(~held_out))
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -21,16 +21,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakguard.llm.storage import stored, text_bytes
+from leakguard.llm.storage import stored, stored_meanwhile, text_bytes
 from leakguard.llm.words import chunks, mix
 
 #: Counts up to this one get their own Good-Turing discount.
 DISCOUNTED = 5
 #: Text whose n-grams lie in one part, in bytes, and tokens that are read together.
-PART_BYTES = 32 << 20
+PART_BYTES = 12 << 20
 BLOCK_TOKENS = 1_000_000
 #: Occurrences of a middle word for which it gets one part more.
 SPREAD = 2_000_000
@@ -189,51 +189,61 @@ def _less(count: np.ndarray, off: list[float]) -> np.ndarray:
     return count - np.array([0.0, *off])[np.minimum(count, DISCOUNTED + 1)]
 
 
-def _word_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """About a million tokens of whole texts a row: ids, sizes, names of the words, and each token's place among them."""
+def _word_blocks(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
+    """About a million tokens of whole texts a row.
+
+    ``sizes`` and ``learn`` have one number per text, ``names`` and ``counts``
+    (in texts to learn from) one per word, and ``places`` tells each token's word.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        ids, tokens, sizes = [], [], []
+        ids, learned, tokens, sizes = [], [], [], []
 
         def block() -> pa.RecordBatch:
             names, place, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            size, use = np.concatenate(sizes), np.concatenate(learned)
+            taught = np.bincount(place, np.repeat(use, size), len(names)).astype(np.int64)
             order = np.argsort(-count)  # small places for frequent words take less room
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             texts = pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids))
-            data = [_pack(np.concatenate(sizes)), names[order].tobytes(), _pack(count[order]), _pack(rank[place])]
+            data = [_pack(size), _pack(use), names[order].tobytes(), _pack(taught[order]), _pack(rank[place])]
             columns = [pa.array([number], pa.int64()), texts, *[pa.array([x], pa.binary()) for x in data]]
-            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "sizes", "names", "counts", "places"])
+            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "sizes", "learn", "names", "counts", "places"])
 
         for batch in batches:
             for part in chunks(batch["body"]):
                 ids.append(batch["id"][part.first : part.last])
+                learned.append(batch["learn"][part.first : part.last].to_numpy())
                 tokens.append(np.insert(part.hashes(lower=True), part.rows[1:], END[0]))
                 sizes.append(part.counts + 1)
                 if sum(map(len, tokens)) >= BLOCK_TOKENS:
                     yield block()
                     number += 1
-                    ids, tokens, sizes = [], [], []
+                    ids, learned, tokens, sizes = [], [], [], []
         if tokens:
             yield block()
 
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    kinds = "block long, ids array<long>, sizes binary, names binary, counts binary, places binary"
-    return stored(bodies.mapInArrow(read, kinds), "word-blocks")
+    use = F.coalesce(learn, F.lit(False)).cast("int").alias("learn")
+    bodies = docs.select(F.col(key).cast("long").alias("id"), use, F.col(text).alias("body"))
+    kinds = "block long, ids array<long>, sizes binary, learn binary, names binary, counts binary, places binary"
+    return bodies.mapInArrow(read, kinds)
 
 
-def _names_by_part(blocks: DataFrame, parts: int) -> DataFrame:
+def _names_by_part(blocks: DataFrame, parts: int, least: int) -> DataFrame:
     """Names and counts of every block's words, by the part of the vocabulary that they belong to."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, names, counts in zip(*[batch[c].to_pylist() for c in ("block", "names", "counts")]):
                 names, counts = np.frombuffer(names, np.uint64), _unpack(counts)
+                names, counts = names[counts >= least], counts[counts >= least]
                 order, ranges = _dealt(names % np.uint64(parts))
                 rows = [(p, block, names[order[a:b]].tobytes(), _pack(counts[order[a:b]])) for p, a, b in ranges]
                 kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "block", "names", "counts"])
+                columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "names", "counts"])
 
     return blocks.select("block", "names", "counts").mapInArrow(deal, "part int, block long, names binary, counts binary")
 
@@ -252,7 +262,7 @@ def _vocabulary(blocks: DataFrame, parts: int) -> tuple[DataFrame, Frequencies]:
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "names", "counts", "kinds", "sizes"])
 
     kinds = "part int, names binary, counts binary, kinds array<long>, sizes array<long>"
-    counted = stored(_names_by_part(blocks, parts).groupBy("part").applyInArrow(total, kinds), "word-counts")
+    counted = stored(_names_by_part(blocks, parts, 1).groupBy("part").applyInArrow(total, kinds), "word-counts")
     sizes = counted.select("part", F.inline(F.arrays_zip("kinds", "sizes"))).toDF("part", "count", "size")
     found = sorted(map(tuple, sizes.groupBy("count").agg(F.sum("size")).collect()), reverse=True)
     counts = np.array([c for c, _ in found] + [0], np.int64)
@@ -279,8 +289,8 @@ def _vocabulary(blocks: DataFrame, parts: int) -> tuple[DataFrame, Frequencies]:
     return stored(listed.mapInArrow(number, "part int, names binary, numbers binary"), "vocabulary"), frequencies
 
 
-def _each_block(blocks: DataFrame, words: DataFrame, parts: int, unknown: int, work: Callable, kinds: str) -> DataFrame:
-    """``work(block, ids, sizes, numbers of all tokens)`` for every block; words not in ``words`` have the number ``unknown``."""
+def _numbered(blocks: DataFrame, words: DataFrame, parts: int, unknown: int) -> DataFrame:
+    """The blocks with the number of every token's word, or ``unknown`` for those not in ``words``."""
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         names = np.concatenate([np.frombuffer(x, np.uint64) for x in known["names"].to_pylist()] or [np.zeros(0, np.uint64)])
@@ -288,18 +298,31 @@ def _each_block(blocks: DataFrame, words: DataFrame, parts: int, unknown: int, w
         numbers = [_pack(table.find(np.frombuffer(x, np.uint64), unknown)[0]) for x in asked["names"].to_pylist()]
         return pa.table([asked["part"], asked["block"], pa.array(numbers, pa.binary())], ["part", "block", "numbers"])
 
-    asked = _names_by_part(blocks, parts).drop("counts").groupBy("part")
-    answers = asked.cogroup(words.groupBy("part")).applyInArrow(answer, "part int, block long, numbers binary")
-
-    def read(own: pa.Table, answers: pa.Table) -> pa.Table:
+    def fill(own: pa.Table, answers: pa.Table) -> pa.Table:
         names = np.frombuffer(own["names"][0].as_py(), np.uint64)
         order, _ = _dealt(names % np.uint64(parts))
         numbers = np.empty(len(names), np.int64)
         numbers[order] = _unpacked(answers.sort_by("part"), "numbers")
-        tokens = numbers[_unpack(own["places"][0].as_py())]
-        return work(own["block"][0].as_py(), own["ids"][0].values, _unpack(own["sizes"][0].as_py()), tokens)
+        tokens = pa.array([_pack(numbers[_unpack(own["places"][0].as_py())])], pa.binary())
+        return own.select(["block", "ids", "sizes", "learn"]).append_column("tokens", tokens)
+
+    asked = _names_by_part(blocks, parts, 0).drop("counts").groupBy("part")
+    answers = asked.cogroup(words.groupBy("part")).applyInArrow(answer, "part int, block long, numbers binary")
+    kinds = "block long, ids array<long>, sizes binary, learn binary, tokens binary"
+    filled = blocks.drop("counts").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(fill, kinds)
+    return stored(filled, "numbered-words")
 
-    return blocks.drop("counts").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, kinds)
+
+def _each_block(blocks: DataFrame, work: Callable[..., pa.Table], kinds: str) -> DataFrame:
+    """``work(block, ids, sizes, learn, tokens)`` for every block of numbered words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                numbers = [_unpack(batch[c][i].as_py()) for c in ("sizes", "learn", "tokens")]
+                yield from work(batch["block"][i].as_py(), batch["ids"][i].values, *numbers).to_batches()
+
+    return blocks.mapInArrow(run, kinds)
 
 
 def _part(middle: np.ndarray, share: np.ndarray, parts: int) -> np.ndarray:
@@ -333,20 +356,11 @@ def _read_grams(table: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(middle or [np.zeros(0, np.int64)]), *[_unpacked(table, c) for c in _GRAMS[3:]]]
 
 
-def train_katz(docs: DataFrame, least: int = 1, text: str = "text") -> KatzModel:
-    """Learn a model of one- to three-word sequences from all texts of ``docs``.
+def _learn(blocks: DataFrame, words: DataFrame, frequencies: Frequencies, parts: int, least: int) -> KatzModel:
+    """The model of the texts marked ``learn`` in blocks of numbered words."""
 
-    Tokens are lower-case (A-Z) runs of non-white characters and one end per
-    text. N-grams of two tokens or more that occur fewer than ``least`` times
-    are left to the back-off; every occurrence still counts in the totals and
-    the Good-Turing estimate. A null text counts as empty; an empty table gives
-    a model that knows no token.
-    """
-    parts = max(1, text_bytes(docs, text) // PART_BYTES)
-    blocks = _word_blocks(docs.withColumn("_none", F.lit(0)), "_none", text)
-    words, frequencies = _vocabulary(blocks, parts)
-
-    def deal(block: int, ids: pa.Array, sizes: np.ndarray, tokens: np.ndarray) -> pa.Table:
+    def deal(block: int, ids: pa.Array, sizes: np.ndarray, learn: np.ndarray, tokens: np.ndarray) -> pa.Table:
+        tokens, sizes = tokens[np.repeat(learn == 1, sizes)], sizes[learn == 1]
         first = np.zeros(len(tokens), bool)
         first[np.cumsum(sizes) - sizes] = True
         at = np.flatnonzero(~first)
@@ -374,7 +388,7 @@ def train_katz(docs: DataFrame, least: int = 1, text: str = "text") -> KatzModel
         return _gram_table(rows).append_column("small", pa.array([small, *[None] * (len(rows) - 1)], kinds))
 
     kinds = "size int, part int, middle binary, before binary, last binary, counts binary"
-    dealt = _each_block(blocks, words, parts, frequencies.types, deal, kinds)
+    dealt = _each_block(blocks, deal, kinds)
     grams = stored(dealt.groupBy("size", "part").applyInArrow(add, f"{kinds}, small array<long>"), "katz-counts")
     small = grams.select("size", F.posexplode("small")).groupBy("size", "pos").agg(F.sum("col")).collect()
     off = {size: discounts({r[1] + 1: r[2] for r in small if r[0] == size}) for size in (2, 3)}
@@ -424,23 +438,15 @@ class _Lookup:
         return p
 
 
-def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probabilities of all texts, one row per row of ``docs``.
-
-    Returns ``key``, ``n_tokens`` (words and the end), ``n_known`` (of those,
-    found in training), ``plain_score`` (from single-token counts with half an
-    occurrence added to each) and ``score`` (the model's). A null text counts
-    as empty and has its end alone. ``key`` must be an integer or null; each
-    row is scored by its own text, also where ids repeat. Other columns of
-    ``docs`` are ignored.
-    """
+def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
+    """Scores of all texts in blocks of numbered words."""
     frequencies, parts = model.frequencies, model.parts
     unknown = frequencies.types
     state = {"frequencies": frequencies, "least": model.least, "off": model.off}
     sums = [("ids", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("plain", pa.float64()), ("score", pa.float64())]
     own = ", ".join(f"{c} array<{'long' if k == pa.int64() else 'double'}>" for c, k in sums)
 
-    def deal(block: int, ids: pa.Array, sizes: np.ndarray, tokens: np.ndarray) -> pa.Table:
+    def deal(block: int, ids: pa.Array, sizes: np.ndarray, learn: np.ndarray, tokens: np.ndarray) -> pa.Table:
         """What single tokens tell, in one row, and the places to look up in every part."""
         starts = np.cumsum(sizes) - sizes
         first = np.zeros(len(tokens), bool)
@@ -486,18 +492,55 @@ def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: st
         score = columns[-1].to_numpy().copy()
         for row in table.filter(table["ids"].is_null()).select(["texts", "score"]).to_batches(max_chunksize=1):
             score[np.cumsum(_unpack(row["texts"][0].as_py()))] += row["score"][0].values.to_numpy()
-        return pa.table([*columns[:-1], pa.array(score)], [c for c, _ in sums])
+        return pa.table([*columns[:-1], pa.array(score)], ["doc", "n_tokens", "n_known", "plain_score", "score"])
 
-    blocks = _word_blocks(docs, key, text)
     listed = f"block long, part long, middle binary, before binary, last binary, texts binary, {own}"
-    places = _each_block(blocks, model.words, parts, unknown, deal, listed)
+    places = _each_block(blocks, deal, listed)
     grams = model.grams.withColumn("part", F.col("part").cast("long"))
     found = places.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(look_up, f"block long, texts binary, {own}")
-    scores = stored(found.groupBy("block").applyInArrow(add, "ids long, tokens long, known long, plain double, score double"), "text-scores")
-    return scores.select(
-        F.col("ids").cast(docs.schema[key].dataType).alias(key),
-        F.col("tokens").alias("n_tokens"),
-        F.col("known").alias("n_known"),
-        F.col("plain").alias("plain_score"),
-        "score",
-    )
+    columns = "doc long, n_tokens long, n_known long, plain_score double, score double"
+    return stored(found.groupBy("block").applyInArrow(add, columns), "text-scores")
+
+
+def train_and_score(
+    docs: DataFrame, learn: Column, least: int = 1, key: str = "doc_id", text: str = "text"
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`train_katz` on the rows where ``learn`` is true, and :func:`score_texts` of all rows, reading texts once."""
+    parts = max(1, text_bytes(docs, text) // PART_BYTES)
+    with stored_meanwhile(_word_blocks(docs, key, text, learn), "word-blocks") as blocks:
+        words, frequencies = _vocabulary(blocks, parts)
+        numbered = _numbered(blocks, words, parts, frequencies.types)
+    model = _learn(numbered, words, frequencies, parts, least)
+    return model, _score(numbered, model).withColumnRenamed("doc", key).withColumn(key, F.col(key).cast(docs.schema[key].dataType))
+
+
+def train_katz(docs: DataFrame, least: int = 1, text: str = "text") -> KatzModel:
+    """Learn a model of one- to three-word sequences from all texts of ``docs``.
+
+    Tokens are lower-case (A-Z) runs of non-white characters and one end per
+    text. N-grams of two tokens or more that occur fewer than ``least`` times
+    are left to the back-off; every occurrence still counts in the totals and
+    the Good-Turing estimate. A null text counts as empty; an empty table gives
+    a model that knows no token.
+    """
+    parts = max(1, text_bytes(docs, text) // PART_BYTES)
+    bodies = docs.select(F.lit(0).alias("doc"), F.col(text).alias("body"))
+    with stored_meanwhile(_word_blocks(bodies, "doc", "body", F.lit(True)), "word-blocks") as blocks:
+        words, frequencies = _vocabulary(blocks, parts)
+        numbered = _numbered(blocks, words, parts, frequencies.types)
+    return _learn(numbered, words, frequencies, parts, least)
+
+
+def score_texts(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log10 probabilities of all texts, one row per row of ``docs``.
+
+    Returns ``key``, ``n_tokens`` (words and the end), ``n_known`` (of those,
+    found in training), ``plain_score`` (from single-token counts with half an
+    occurrence added to each) and ``score`` (the model's). A null text counts
+    as empty and has its end alone. ``key`` must be an integer or null; each
+    row is scored by its own text, also where ids repeat. Other columns of
+    ``docs`` are ignored.
+    """
+    with stored_meanwhile(_word_blocks(docs, key, text, F.lit(False)), "word-blocks") as blocks:
+        numbered = _numbered(blocks, model.words, model.parts, model.frequencies.types)
+    return _score(numbered, model).withColumnRenamed("doc", key).withColumn(key, F.col(key).cast(docs.schema[key].dataType))
