@@ -30,10 +30,10 @@ from leakguard.llm.words import chunks, mix
 #: Counts up to this one get their own Good-Turing discount.
 DISCOUNTED = 5
 #: Text whose n-grams lie in one part, in bytes, and tokens that are read together.
-PART_BYTES = 12 << 20
-BLOCK_TOKENS = 1_000_000
+PART_BYTES = 8 << 20
+BLOCK_TOKENS = 500_000
 #: Occurrences of a middle word for which it gets one part more.
-SPREAD = 2_000_000
+SPREAD = 500_000
 END = np.array([0x2545F4914F6CDD1D], np.uint64)
 
 
@@ -151,7 +151,11 @@ class Frequencies:
 
     def spread(self, words: np.ndarray) -> np.ndarray:
         """Over how many parts the n-grams around a middle word lie."""
-        return 1 + self.count(words) // SPREAD
+        often = self.first[np.searchsorted(-self.counts, -SPREAD, "right")]  # all words before this one
+        parts = np.ones(len(words), np.int64)
+        frequent = np.flatnonzero(words < often)
+        parts[frequent] += self.count(words[frequent]) // SPREAD
+        return parts
 
 
 @dataclass
@@ -190,7 +194,7 @@ def _less(count: np.ndarray, off: list[float]) -> np.ndarray:
 
 
 def _word_blocks(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
-    """About a million tokens of whole texts a row.
+    """About half a million tokens of whole texts a row.
 
     ``sizes`` and ``learn`` have one number per text, ``names`` and ``counts``
     (in texts to learn from) one per word, and ``places`` tells each token's word.
@@ -453,7 +457,8 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
         first[starts] = True
         before = np.r_[0, tokens[:-1]]
         alone = first | (before == unknown)
-        single = np.where(alone, np.log10(frequencies.probability(tokens)), 0.0)
+        single = np.zeros(len(tokens))
+        single[alone] = np.log10(frequencies.probability(tokens[alone]))
         totals = [np.add.reduceat(x, starts) for x in ((tokens != unknown).astype(np.int64), frequencies.plain(tokens), single)]
         at = np.flatnonzero(~alone)
         # The word before the second word of a text is one that no n-gram has.
