@@ -33,7 +33,7 @@ def samples_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
 
 def scan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples table: one cleaned row per scan, its latest export."""
-    return samples_table(spark, data_dir)[0]
+    return src.utc_times(samples_table(spark, data_dir)[0])
 
 
 def label_union(spark: SparkSession, data_dir: str) -> DataFrame:

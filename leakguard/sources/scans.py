@@ -115,6 +115,12 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.transform(F.array(*[F.col(c).cast("double") for c in features]), finite_or_null)
 
 
+def utc_times(df: DataFrame) -> DataFrame:
+    """Times without a zone, as the exports hold them, become the moments that they name in UTC."""
+    bare = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    return df.withColumns({c: F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp") for c in bare})
+
+
 def to_samples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Project labelled export rows to the samples schema."""
     return rows.select(

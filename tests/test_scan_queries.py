@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leakguard.plans import scans
+from leakguard.sources import scans as src
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -61,3 +62,13 @@ def test_approx_quartiles_rank_error(spark, folder):
             lo = vals[max(0, int(np.floor((q - 0.01) * (len(vals) - 1))))]
             hi = vals[min(len(vals) - 1, int(np.ceil((q + 0.01) * (len(vals) - 1))))]
             assert lo <= v <= hi, (j, q, v, lo, hi)
+
+
+def test_export_times_are_utc_in_any_session(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00.000001' AS at, 1 AS n UNION ALL SELECT NULL, 2")
+        found = src.utc_times(rows).selectExpr("unix_micros(at) AS at", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(found, key=lambda r: r.n) == [(1710037800000001, 1), (None, 2)]
