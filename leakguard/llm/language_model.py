@@ -121,6 +121,7 @@ class Frequencies:
     counts: np.ndarray
     first: np.ndarray
     off: list[float]
+    often: int  # occurrences for which a middle word gets one part more
 
     @property
     def tokens(self) -> int:
@@ -151,10 +152,10 @@ class Frequencies:
 
     def spread(self, words: np.ndarray) -> np.ndarray:
         """Over how many parts the n-grams around a middle word lie."""
-        often = self.first[np.searchsorted(-self.counts, -SPREAD, "right")]  # all words before this one
+        rare = self.first[np.searchsorted(-self.counts, -self.often, "right")]
         parts = np.ones(len(words), np.int64)
-        frequent = np.flatnonzero(words < often)
-        parts[frequent] += self.count(words[frequent]) // SPREAD
+        frequent = np.flatnonzero(words < rare)
+        parts[frequent] += self.count(words[frequent]) // self.often
         return parts
 
 
@@ -271,7 +272,7 @@ def _vocabulary(blocks: DataFrame, parts: int) -> tuple[DataFrame, Frequencies]:
     found = sorted(map(tuple, sizes.groupBy("count").agg(F.sum("size")).collect()), reverse=True)
     counts = np.array([c for c, _ in found] + [0], np.int64)
     first = np.cumsum([0] + [n for _, n in found])
-    frequencies = Frequencies(counts, first, discounts(dict(found)))
+    frequencies = Frequencies(counts, first, discounts(dict(found)), SPREAD)
     earlier = Window.partitionBy("count").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     starts = starts.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("count", "start"))).alias("starts"))

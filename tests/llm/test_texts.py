@@ -238,6 +238,18 @@ def test_katz_scores_match_the_recursion(docs, empty, least):
     assert language_model.score_texts(empty, language_model.train_katz(empty)).count() == 0
 
 
+def test_katz_scores_stay_the_same_when_frequent_words_are_spread(docs, monkeypatch):
+    whole = by_id(language_model.score_texts(docs, language_model.train_katz(docs)))
+    monkeypatch.setattr(language_model, "PART_BYTES", 2000)
+    monkeypatch.setattr(language_model, "SPREAD", 5)
+    model = language_model.train_katz(docs)
+    assert model.parts > 2 and model.frequencies.spread(np.array([0]))[0] > 2
+    spread = by_id(language_model.score_texts(docs, model))
+    assert spread.keys() == whole.keys()
+    for i, row in whole.items():
+        assert math.isclose(row.score, spread[i].score, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_scoring_job_knows_sequences_seen_once(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(jobs.language_model_scores(spark, str(tmp_path)))
