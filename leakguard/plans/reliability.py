@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.operators import evaluation as ev
+from leakguard.operators.intervals import metric_intervals
 from leakguard.plans._sql import SCORED, areas, metric_exprs
 from leakguard.plans.modeling import sigmoid_calibration
 from leakguard.plans.scans import SCAN_INGEST_SQL, raw_union, samples_table
@@ -157,3 +158,12 @@ def calibration_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
         off = F.abs(F.col("mean_predicted") - F.col("fraction_positive"))
         found = found.join(bins.groupBy(*keys).agg((F.sum(off * F.col("n")) / F.sum("n")).alias(name)), keys, "left")
     return found.select(*keys, "n_rows", "brier_before", "brier_after", "gap_before", "gap_after")
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """95% intervals of four test metrics per run and model, from 1,000 redraws of whole patients."""
+    log = ev.current_scores(read_table(spark, data_dir, "model_scores"))
+    patients = log.groupBy("run_id", "row_id").agg(F.min("group_id").alias("group_id"))
+    test = scores_with_ensemble(log).where((F.col("split") == "test") & F.col("p").isNotNull())
+    rows = materialize(spark, test.join(patients, ["run_id", "row_id"]).select("run_id", "model", "group_id", "label", "p"), "interval_rows")
+    return metric_intervals(rows, ["run_id", "model"], seed=seed)

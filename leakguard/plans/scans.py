@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.operators import profile
+from leakguard.operators.ranking import exact_quantiles
 from leakguard.session import scratch_path
 from leakguard.sources import scans as src
 from leakguard.sources.results import write_csv
@@ -22,6 +23,20 @@ def raw_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.label_union(*read_exports(spark, data_dir))
 
 
+def export_micros() -> Column:
+    """exported_at as microseconds since the epoch, independent of the session time zone."""
+    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', exported_at)")
+
+
+def median_export(union: DataFrame) -> int:
+    """Lower median of exported_at over raw rows, as :func:`export_micros`."""
+    us = union.select(export_micros().alias("t"), F.lit(1).alias("k"))
+    n = us.count()
+    # The lower median sits at position floor((n - 1) / 2); a quantile at that exact position needs no interpolation.
+    q = ((n - 1) // 2) / (n - 1) if n > 1 else 0.0
+    return int(exact_quantiles(us, ["k"], "t", [q]).first()["quantile"])
+
+
 def samples_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Ingest both exports and store the samples table on shared storage; returns it and the feature names."""
     neg, pos = read_exports(spark, data_dir)
