@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -156,6 +157,21 @@ def _tree_scorer(model, margin_scale: float | None = None) -> Scorer:
     return score
 
 
+def boosted_scorer(model: GBTClassificationModel) -> Scorer:
+    """Scores of boosted trees. MLlib's raw score is half the log-odds, so ``margin`` doubles it."""
+    return _tree_scorer(model, margin_scale=2.0)
+
+
+def forest_scorer(forest: Forest) -> Scorer:
+    """Scores of a forest of either kind."""
+
+    def score(df: DataFrame) -> DataFrame:
+        return df.withColumn("p", _mapped(F.col("features"), DoubleType(), forest.predict)).withColumn("margin", F.lit(None).cast("double"))
+
+    score.model = forest
+    return score
+
+
 def _fit_forest(train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, max_features: str, seed: int, randomized: bool) -> Scorer:
     """Class-weighted trees; ``p`` is the mean over trees of the leaf's class-1 share.
 
@@ -188,13 +204,7 @@ def _fit_forest(train: DataFrame, n_trees: int, max_depth: int, min_leaf: int, m
     dealt = train.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(blocks)))
     found = dealt.groupBy("block").applyInArrow(grow, kinds).collect()
     trees = [{name: np.array(row[name]) for name in names} | {"tree": i} for i, row in enumerate(found)]
-    forest = Forest(trees, len(train.first()["features"]))
-
-    def score(df: DataFrame) -> DataFrame:
-        return df.withColumn("p", _mapped(F.col("features"), DoubleType(), forest.predict)).withColumn("margin", F.lit(None).cast("double"))
-
-    score.model = forest
-    return score
+    return forest_scorer(Forest(trees, len(train.first()["features"])))
 
 
 def fit_random_forest(
@@ -214,10 +224,7 @@ def fit_randomized_trees(
 def fit_gradient_boosting(
     train: DataFrame, n_trees: int = 100, learning_rate: float = 0.1, max_depth: int = 3, subsample: float = 0.8, seed: int = 42
 ) -> Scorer:
-    """Unweighted stochastic gradient-boosted trees for log-loss.
-
-    MLlib's raw score is half the log-odds, so ``margin`` doubles it.
-    """
+    """Unweighted stochastic gradient-boosted trees for log-loss."""
     gb = GBTClassifier(
         featuresCol=VEC,
         labelCol="label",
@@ -227,7 +234,7 @@ def fit_gradient_boosting(
         subsamplingRate=subsample,
         seed=seed,
     )
-    return _tree_scorer(gb.fit(_vectors(train)), margin_scale=2.0)
+    return boosted_scorer(gb.fit(_vectors(train)))
 
 
 def parse_hidden_layers(text: str) -> list[int]:

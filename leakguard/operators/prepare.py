@@ -22,6 +22,7 @@ array's slot ``r`` holds the feature named at selection rank ``r``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -191,6 +192,18 @@ class PreparationFit:
             "variance_kept boolean, correlation_kept boolean, center double, scale double, mi double, mrmr_rank int",
         )
 
+    @classmethod
+    def from_state(cls, state: DataFrame) -> PreparationFit:
+        """The fit that :meth:`state_table` describes, as far as transforms need it."""
+        rows = sorted(state.collect(), key=lambda r: r["pos"])
+        fit = cls(rows[0]["fit_id"], [r["feature"] for r in rows], [r["n_values"] for r in rows], [r["impute_median"] for r in rows])
+        fit.corr_kept = [r["pos"] for r in rows if r["correlation_kept"]]
+        # Centre and scale are the median and the distance of the outer quartiles.
+        fit.quartiles = {r["pos"]: (0.0, r["center"], r["scale"]) for r in rows if r["scale"] is not None}
+        ranked = sorted((r for r in rows if r["mrmr_rank"] is not None), key=lambda r: r["mrmr_rank"])
+        fit.ranking = [(r["pos"], r["mi"], math.nan) for r in ranked]
+        return fit
+
 
 # ----- fitting ---------------------------------------------------------------------------------
 #
