@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leakguard.operators import feature_values as fv
 from leakguard.operators import prepare as pr
 from leakguard.operators import ranking
 from leakguard.plans import modeling, splits
@@ -147,6 +148,34 @@ def test_both_ways_to_fit_agree(spark, monkeypatch):
         assert grouped.mi[p] == pytest.approx(ranged.mi[p], abs=1e-3)
 
 
+def test_ranges_of_values_give_the_statistics_of_whole_features(spark, monkeypatch):
+    """Ties, missing values and a rare class, with the neighbours of many values in another range."""
+    rng = np.random.default_rng(5)
+    y = (rng.random(3000) < 0.02).astype(int)
+    X = np.column_stack([rng.normal(size=3000) + 3 * y, rng.integers(0, 4, 3000), rng.standard_cauchy(3000), np.full(3000, 7.0)])
+    X[rng.random(X.shape) < 0.2] = np.nan
+    cells = [(i, int(c), [None if np.isnan(v) else float(v) for v in x]) for i, (c, x) in enumerate(zip(y, X))]
+    rows = spark.createDataFrame(cells, "row_id long, label int, features array<double>").repartition(5)
+    whole = pr.fit_preparation(rows, list("abcd"))
+    monkeypatch.setattr(pr, "GROUPED_ROWS", 0)
+    monkeypatch.setattr(fv, "RANGE_ROWS", 50)
+    ranged = pr.fit_preparation(rows, list("abcd"))
+    assert (ranged.n_values, ranged.medians, ranged.quartiles) == (whole.n_values, whole.medians, whole.quartiles)
+    assert ranged.variances == pytest.approx(whole.variances) and ranged.corr_kept == [0, 1, 2]
+    assert ranged.mi == pytest.approx(whole.mi, abs=1e-4) and ranged.mi[0] > 0.01
+
+
+def test_large_training_sets_are_not_dealt_cell_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(pr, "GROUPED_ROWS", 0)
+
+    def no_cells(*args, **kwargs):
+        raise AssertionError("sorts every cell")
+
+    monkeypatch.setattr(pr, "running_totals", no_cells)
+    rows = spark.createDataFrame([(i, i % 2, [float(i), float(i * i % 7)]) for i in range(50)], "row_id long, label int, features array<double>")
+    assert pr.fit_preparation(rows, ["a", "b"]).quartiles[0] == (12.25, 24.5, 36.75)
+
+
 def test_stages_are_fitted_on_demand(spark):
     rows = spark.createDataFrame([(i, i % 2, [float(i), 1.0, None]) for i in range(20)], "row_id long, label int, features array<double>")
     fit = pr.fit_preparation(rows, ["a", "b", "c"], upto="impute")
