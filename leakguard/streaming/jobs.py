@@ -12,11 +12,15 @@ from leakguard.sources.store import VersionedTable
 SCORE_KEYS = ["run_id", "model", "split"]
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or files in that folder) in arrival order."""
+def table_stream(spark: SparkSession, source_dir: str, table: str, batch_bytes: int = 256 << 20) -> DataFrame:
+    """Stream the Parquet files of ``table`` (``<table>.parquet`` or files in that folder) in arrival order.
+
+    A micro-batch takes files of up to ``batch_bytes`` together, so that many small
+    files don't each cost a commit of the whole state.
+    """
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from leakguard.plans import scans, streams
+from leakguard.sources.store import VersionedTable
 from leakguard.streaming import jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -66,6 +67,16 @@ def test_monitor_resumes_without_double_counting(spark):
     assert_same_rows(again, duck(streams.STREAM_SCORE_MONITOR_SQL, src), ["run_id", "model", "split"])
 
 
+def test_small_files_share_a_micro_batch(spark):
+    src = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    for p in _split_table(src, "model_scores", work, "scored_at", 4):
+        os.rename(p, f"{work}/model_scores.parquet/{os.path.basename(p)}")
+    got = jobs.score_monitor_stream(spark, work, f"{work}/table", f"{work}/ckpt").toPandas()
+    assert_same_rows(got, duck(streams.STREAM_SCORE_MONITOR_SQL, src), ["run_id", "model", "split"])
+    assert len(VersionedTable(spark, f"{work}/table").versions()) == 1
+
+
 def test_ingest_resumes_and_ignores_batching(spark):
     src = data_dir("odd")
     work = tempfile.mkdtemp(prefix="stream-ingest-")
