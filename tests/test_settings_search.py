@@ -188,3 +188,17 @@ def test_areas_with_true_and_shuffled_labels(spark, prepared, model):
         rows = train.drop("label").join(F.broadcast(spark.createDataFrame(mixed)), "row_id")
         chance.append(tested(rows.withColumn("label", F.col("label").cast("int"))))
     assert np.mean(chance) < 0.60
+
+
+def test_neighbour_search_copies_rows_a_bounded_number_of_times(spark, monkeypatch):
+    assert [mdl._knn_blocks(n) for n in (0, 4_096, 10_000, 300_000, 1_000_000)] == [1, 1, 3, 8, 8]
+    monkeypatch.setattr(mdl, "KNN_BLOCK_ROWS", 50)
+    monkeypatch.setattr(mdl, "KNN_BLOCKS", 2)
+    monkeypatch.setattr(mdl, "KNN_TRAIN_ROWS", 398)
+    X, y = planted(1_000, 3)
+    frame = spark.createDataFrame([(i, int(c), [float(v) for v in x]) for i, (x, c) in enumerate(zip(X, y))], "row_id long, label int, features array<double>")
+    got = {r.row_id: r for r in mdl.knn_classify(frame, frame, 5).collect()}
+    assert len(got) == 1_000
+    for i in range(0, 1_000, 7):
+        near = np.argsort(((X - X[i]) ** 2).sum(1), kind="stable")[:5]
+        assert got[i].p == pytest.approx(y[near].mean()) and got[i].nearest_row_id == i
