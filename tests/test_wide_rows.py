@@ -49,3 +49,14 @@ def test_lookup_joins_give_the_same_rows_at_any_size(spark, no_small_tables, mon
     large = wide.join(tables.lookup(groups, "groups"), "group_id")
     assert "BroadcastHashJoin" in plan(small) and "SortMergeJoin" in plan(large)
     assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_splits_are_joined_without_storing_wide_rows_again(spark, no_small_tables, monkeypatch):
+    stored = tables.materialize(spark, spark.range(40).select((F.col("id") % 8).alias("group_id"), F.array("id").alias("features")), "wide")
+    groups = spark.range(8).select(F.col("id").alias("group_id"), (F.col("id") % 3).alias("split"))
+    small = tables.looked_up(stored, groups, "group_id", "split")
+    assert set(stored.inputFiles()) <= set(small.inputFiles()) and "SortMergeJoin" not in plan(small)
+    monkeypatch.setattr(tables, "LOOKUP_ROWS", 7)
+    large = tables.looked_up(stored, groups, "group_id", "split")
+    assert not set(stored.inputFiles()) & set(large.inputFiles())
+    assert sorted(small.collect()) == sorted(large.collect())
