@@ -4,7 +4,9 @@ Two sets that are similar enough differ in a limited number of shingles. If
 the shingles are dealt into more segments than that, the rest of the segments
 are the same in both sets. So every document lists the hashes of its segments for
 the two size bands in which a partner can lie, and only documents with a common
-segment can be linked. They form tiles, in which the differing bits of two hashed
+segment can be linked. Of the groups of documents that a document has segments
+in common with, the largest are left out as long as any partner must turn up in
+another one. The others form tiles, in which the differing bits of two hashed
 bitmaps bound the overlap from above; this sorts out those that only share a
 passage. Sets that the bound leaves together are intersected exactly.
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakguard.llm.components import connected_components
@@ -29,7 +31,9 @@ from leakguard.llm.words import Words, chunks, mix, range_hashes
 #: Shingles that one task compares at a time, about 7 MB of text.
 TILE_SHINGLES = 1 << 20
 #: Bytes of text whose segment hashes one task gathers.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
+#: Bytes of text whose shingles a task holds at a time.
+CHUNK_BYTES = 1 << 20
 #: Counters that shingles are counted in, by hash.
 COUNTERS = 1 << 20
 #: 64-bit words of bitmaps that are compared with each other at a time, 2 MB.
@@ -128,7 +132,7 @@ def _frequent(docs: DataFrame, length: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            for part in chunks(batch["body"]):
+            for part in chunks(batch["body"], size=CHUNK_BYTES):
                 total += np.bincount(counter_of(part.windows(part.hashes(lower=True), length)[1]), minlength=COUNTERS).astype(np.int32)
         rows = [total[i : i + width].tobytes() for i in range(0, COUNTERS, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array(rows, pa.binary())], ["part", "counts"])
@@ -197,7 +201,7 @@ def _named_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch["body"]):
+            for part in chunks(batch["body"], size=CHUNK_BYTES):
                 hashes, bounds = shingle_sets(part, length)
                 sizes = np.diff(bounds)
                 words = bitmap_words(sizes)
@@ -222,7 +226,7 @@ def _candidates(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["body"]):
+            for chunk in chunks(batch["body"], size=CHUNK_BYTES):
                 sets, bounds = shingle_sets(chunk, length)
                 names = set_names(sets, bounds)
                 found, own = segment_hashes(sets, bounds, percent, frequent.value)
@@ -281,11 +285,26 @@ def close_bitmaps(bits: np.ndarray, sizes: np.ndarray, percent: int) -> list[tup
     return links
 
 
+def _meeting_centres(candidates: DataFrame, needed: DataFrame) -> DataFrame:
+    """Rows ``(name, centre)`` such that sets with as many common segments as both need still have a common centre.
+
+    A set's centres are taken from the one with the most sets around it down.
+    Those that together hold fewer segments than the set needs can't hold all
+    that it shares with a partner, so the two also meet at a smaller one.
+    """
+    own = Window.partitionBy("name")
+    shared = candidates.groupBy("name", "centre").agg(F.sum("common").alias("common"))
+    able = shared.withColumn("total", F.sum("common").over(own)).join(needed, "name").filter("total >= needed")
+    able = stored(able.select("name", "centre", "common", "needed"), "able-centres")
+    around = able.groupBy("centre").agg(F.count("*").alias("n")).filter("n > 1")
+    held = F.sum("common").over(own.orderBy(F.desc("n"), F.desc("centre")))
+    return able.join(around, "centre").withColumn("held", held).filter("held >= needed").select("name", "centre")
+
+
 def _plausible(candidates: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect all candidates which neither the shared segments nor the bitmaps rule out."""
-    shared = candidates.groupBy("name").agg(F.sum("common").alias("common"))
-    able = shared.join(distinct, "name").filter("common >= needed").select("name", "size", "bits")
-    sets = stored(candidates.select("name", "centre").distinct().join(able, "name"), "able-sets")
+    met = _meeting_centres(candidates, distinct.select("name", "needed"))
+    sets = stored(met.join(distinct.select("name", "size", "bits"), "name"), "able-sets")
     around = sets.groupBy("centre").agg(F.count("*").alias("n"), F.sum(F.size("bits")).alias("words")).filter("n > 1")
     blocks = F.ceil(F.col("words") / BLOCK_WORDS)
     bins = max(1, (around.agg(F.sum("words")).first()[0] or 0) // BLOCK_WORDS)
@@ -360,7 +379,7 @@ def _linked(docs: DataFrame, tiles: DataFrame, length: int, percent: int) -> Dat
         table = table.sort_by([("cluster", "ascending"), ("first", "descending"), ("id", "ascending")])
         sets = []
         for batch in table.select(["body"]).combine_chunks().to_batches():
-            for part in chunks(batch["body"]):
+            for part in chunks(batch["body"], size=CHUNK_BYTES):
                 hashes, bounds = shingle_sets(part, length)
                 sets += [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
         ids, cluster, classes = (table[c].to_numpy() for c in ("id", "cluster", "class"))

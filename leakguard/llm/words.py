@@ -43,7 +43,7 @@ _POWERS = {_FACTOR: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 def _powers(of: int, n: int) -> np.ndarray:
     if len(_POWERS[of]) < n:
-        p = np.full(max(n, CHUNK_BYTES + 1), of, np.uint64)
+        p = np.full(max(n, min(2 * n, CHUNK_BYTES + 1)), of, np.uint64)
         p[0] = 1
         _POWERS[of] = np.cumprod(p, dtype=np.uint64)
     return _POWERS[of][:n]

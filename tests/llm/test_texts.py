@@ -177,6 +177,16 @@ def test_near_duplicate_stage_keeps_rows_without_id_and_texts_that_share_one(spa
     assert collections.Counter(map(tuple, kept)) == collections.Counter([rows[0], rows[2], *rows[4:]])
 
 
+def test_sets_meet_at_small_centres_only(spark):
+    """Sets 1 and 2 share the segments of centres 10 and 20, and all sets those of centre 99."""
+    rows = [(n, 99, 2) for n in range(1, 41)] + [(n, c, 2) for n in (1, 2) for c in (10, 20)] + [(n, 30, 1) for n in (3, 4, 5)]
+    candidates = spark.createDataFrame(rows, "name long, centre long, common long")
+    needed = spark.createDataFrame([(n, 3) for n in range(1, 41)], "name long, needed long")
+    found = {tuple(r) for r in near_duplicates._meeting_centres(candidates, needed).collect()}
+    # Sets 3 to 5 can only be partners with all that they share, the rest not at all.
+    assert found == {(1, 10), (2, 10), (1, 20), (2, 20), (3, 30), (4, 30), (5, 30)}
+
+
 def test_copies_list_their_segments_once():
     rnd = np.random.default_rng(3)
     own, other = (np.sort(rnd.integers(0, 1 << 63, 60, np.uint64)) for _ in range(2))
