@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from leakguard.plans import modeling
 from leakguard.sources import scans, tables
 
 EXPORTS = "scan_id long, patient_index long, eye string, site string, acquired_at timestamp, exported_at timestamp, feature_0000 double"
@@ -60,3 +61,18 @@ def test_splits_are_joined_without_storing_wide_rows_again(spark, no_small_table
     large = tables.looked_up(stored, groups, "group_id", "split")
     assert not set(stored.inputFiles()) & set(large.inputFiles())
     assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_split_rows_are_read_from_the_exports(spark, tmp_path, monkeypatch):
+    first, later = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    for name, start in (("control_scans", 0), ("case_scans", 100)):
+        rows = [(start + i, i % 10, "OD", "east-01", first, first, float(i)) for i in range(30)] + [(start, 0, "OD", "east-01", first, later, -1.0)]
+        spark.createDataFrame(rows, EXPORTS).write.parquet(f"{tmp_path}/{name}.parquet")
+    exports = {f for name in ("control_scans", "case_scans") for f in tables.read_table(spark, str(tmp_path), name).inputFiles()}
+    rows, _ = modeling.split_rows(spark, str(tmp_path))
+    assert exports <= set(rows.inputFiles())
+    found = {r["row_id"]: r["features"] for r in rows.collect()}
+    assert found == {start + i: [float(i) if i else -1.0] for start in (0, 100) for i in range(30)}
+    monkeypatch.setattr(tables, "LOOKUP_ROWS", 1)
+    stored, _ = modeling.split_rows(spark, str(tmp_path))
+    assert not exports & set(stored.inputFiles()) and sorted(stored.collect()) == sorted(rows.collect())
